@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST = T.StructType(
@@ -51,6 +50,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._rows: list | None = None
 
     @property
     def manifest_path(self) -> str:
@@ -62,13 +62,20 @@ class Store:
         except AnalysisException:
             return self.spark.createDataFrame([], MANIFEST)
 
+    def _manifest_rows(self) -> list:
+        # The manifest holds one row per published snapshot, so it stays small; it is read once
+        # per store object and extended by this writer's own commits.
+        if self._rows is None:
+            self._rows = self.manifest().collect()
+        return self._rows
+
     def latest(self, kind: str):
         """The newest committed manifest row of ``kind``, or None."""
-        rows = self.manifest().where(F.col("kind") == kind).orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        rows = [r for r in self._manifest_rows() if r.kind == kind]
+        return max(rows, key=lambda r: r.version) if rows else None
 
     def version_of(self, kind: str, version: int):
-        rows = self.manifest().where((F.col("kind") == kind) & (F.col("version") == version)).collect()
+        rows = [r for r in self._manifest_rows() if r.kind == kind and r.version == version]
         return rows[0] if rows else None
 
     def begin(self, kind: str) -> Snapshot:
@@ -82,6 +89,7 @@ class Store:
         """Make a snapshot current: the manifest row is written last."""
         row = (snap.kind, snap.version, snap.path, stamp, dt.datetime.now().replace(microsecond=0))
         self.spark.createDataFrame([row], MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self._rows = None
 
     def read(self, kind: str, name: str, schema: T.StructType, version: int | None = None) -> DataFrame | None:
         """A table of the latest (or a given) committed snapshot of ``kind``, or None if there is none."""
