@@ -5,6 +5,8 @@ and depends on partitioning. Instead the new rows are range-partitioned and sort
 natural key and checkpointed, so that partitions and row order are fixed; each partition's row
 count then gives it an offset. The ids equal ``start + row_number() OVER (ORDER BY order_by)``
 without any step that sees all rows at once. Only one row per partition is windowed globally.
+Small sets of new rows (a checked count up to ``SINGLE_TASK_ROWS``) are numbered by one window
+task instead, which gives the same ids with fewer jobs.
 """
 
 from __future__ import annotations
@@ -13,10 +15,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martwright.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above the low 33 bits
+# Up to this many new rows are numbered by one window task; larger sets use partition offsets.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def assign_keys(
@@ -25,6 +30,7 @@ def assign_keys(
     start: int,
     id_col: str,
     num_partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Number ``rows`` ``start + 1, start + 2, ...`` in ``order_by`` order into ``id_col``.
 
@@ -32,8 +38,14 @@ def assign_keys(
     the same ids whatever their input partitioning.
     """
     spark = rows.sparkSession
-    checkpoint_root(spark)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    n = rows.count()
+    if n == 0:
+        return spark.createDataFrame([], T.StructType([*rows.schema.fields, T.StructField(id_col, T.LongType())]))
+    if n <= single_task_rows:
+        # A checked, bounded number of rows: one sorted task is cheaper than the offset plan.
+        return rows.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(*keys))).cast("long"))
+    checkpoint_root(spark)
     ranged = rows.repartitionByRange(num_partitions, *keys) if num_partitions else rows.repartitionByRange(*keys)
     fixed = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
 
