@@ -44,6 +44,16 @@ def pick_first(
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best._p_{c}").alias(c) for c in payload])
 
 
+def _sort_struct(alias: str, order: Sequence[tuple[str, str]], dtypes: dict[str, str]) -> Column:
+    fields: list[Column] = []
+    for name, direction in order:
+        col = F.col(f"{alias}.{name}")
+        if direction == "desc":
+            col = -F.unix_date(col) if dtypes[name] == "date" else -col
+        fields += [F.col(f"{alias}.{name}").isNull(), col]
+    return F.struct(*fields)
+
+
 def changed_null_safe(old: Sequence[Column], new: Sequence[Column]) -> Column:
     """True when any pair differs, treating two nulls as equal."""
     return reduce(lambda a, b: a | b, [~o.eqNullSafe(n) for o, n in zip(old, new)], F.lit(False))
@@ -70,6 +80,7 @@ def upsert(
     load_ts,
     touch: str = "changed",
     stamp_col: str = "load_dttm",
+    prefer: Sequence[tuple[str, str]] | None = None,
 ) -> UpsertResult:
     """Merge ``incoming`` (one row per key) into ``target`` by ``keys``.
 
@@ -77,6 +88,10 @@ def upsert(
     restamps them only when a value changed (null-safe), ``touch="always"`` restamps every match.
     New keys get ids above the current maximum, in key order, and the load stamp. ``flagged``
     is the merged table plus ``is_new`` and ``is_changed``.
+
+    With ``prefer`` (an order as in ``pick_first``), a match keeps whichever of the stored and
+    incoming values sorts first, so that merging increments in any order, or the same increment
+    twice, ends with the value a single load of everything would pick.
     """
     if touch not in ("changed", "always"):
         raise ValueError(f"touch must be 'changed' or 'always', not {touch!r}")
@@ -87,6 +102,10 @@ def upsert(
 
     in_t = F.col("t._in_target").isNotNull()
     in_s = F.col("s._in_incoming").isNotNull()
+    if prefer:
+        dtypes = {f.name: f.dataType.typeName() for f in incoming.schema.fields}
+        take_incoming = _sort_struct("s", prefer, dtypes) <= _sort_struct("t", prefer, dtypes)
+        in_s = in_s & take_incoming
     differs = changed_null_safe([F.col(f"t.{c}") for c in update_cols], [F.col(f"s.{c}") for c in update_cols])
     restamp = in_s & (differs if touch == "changed" else F.lit(True))
     stamp = F.lit(load_ts).cast("timestamp_ntz")

@@ -91,6 +91,10 @@ class Store:
         self.spark.createDataFrame([row], MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
         self._rows = None
 
+    def record(self, kind: str, version: int, stamp: dt.datetime | None = None) -> None:
+        """Publish a manifest row that carries no tables, such as a progress marker."""
+        self.commit(Snapshot(self, kind, version, ""), stamp)
+
     def read(self, kind: str, name: str, schema: T.StructType, version: int | None = None) -> DataFrame | None:
         """A table of the latest (or a given) committed snapshot of ``kind``, or None if there is none."""
         row = self.latest(kind) if version is None else self.version_of(kind, version)

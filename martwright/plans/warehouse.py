@@ -147,12 +147,20 @@ def load_warehouse(
     sources: SourceTables,
     load_ts: dt.datetime,
     touch: str = "changed",
+    merge: str = "replace",
 ) -> LoadResult:
     """Load the sources into the store's warehouse and publish a new snapshot.
 
     ``load_ts`` stamps inserted and changed rows; it must be later than the previous load, so that
     a refresh comparing stamps with its mark sees each load exactly once.
+
+    ``merge="replace"``: a member or fact that the load carries takes the load's values, as a
+    full resend of the sources states the current truth. ``merge="best"``: stored and incoming
+    values are combined by the same order that picks among one load's versions, for loads that
+    carry increments (a stream's micro-batches), which may arrive late or twice.
     """
+    if merge not in ("replace", "best"):
+        raise ValueError("merge must be 'replace' or 'best'")
     spark = store.spark
     previous = store.latest(WAREHOUSE)
     if previous is not None and previous.stamp is not None and load_ts <= previous.stamp:
@@ -167,7 +175,14 @@ def load_warehouse(
     dims: dict[str, DataFrame] = {}
     for dim in DIMENSIONS:
         merged = upsert(
-            getattr(star, dim.table), dimension_members(valid, dim), dim.keys, dim.attributes, dim.id_col, load_ts, touch
+            getattr(star, dim.table),
+            dimension_members(valid, dim),
+            dim.keys,
+            dim.attributes,
+            dim.id_col,
+            load_ts,
+            touch,
+            prefer=[(a, "asc") for a in dim.attributes] if merge == "best" else None,
         )
         dims[dim.table] = snap.write(dim.table, merged.table.select(*WAREHOUSE_SCHEMAS[dim.table].fieldNames()))
         cached.append(merged._cached)
@@ -181,6 +196,7 @@ def load_warehouse(
         "order_id",
         load_ts,
         touch,
+        prefer=FACT_VERSION_ORDER if merge == "best" else None,
     )
     cached.append(facts._cached)
     f_order = snap.write("f_order", facts.table.select(*WAREHOUSE_SCHEMAS["f_order"].fieldNames()))

@@ -1 +1,5 @@
 """Continuous loading: order tables as append streams, merged and reported per micro-batch."""
+
+from martwright.streaming.load import StreamLoad, order_stream, run_stream_load, split_envelope
+
+__all__ = ["StreamLoad", "order_stream", "run_stream_load", "split_envelope"]
