@@ -31,15 +31,17 @@ def assign_keys(
     id_col: str,
     num_partitions: int | None = None,
     single_task_rows: int = SINGLE_TASK_ROWS,
+    count: int | None = None,
 ) -> DataFrame:
     """Number ``rows`` ``start + 1, start + 2, ...`` in ``order_by`` order into ``id_col``.
 
     ``order_by`` should be unique per row (a natural key), so that the same rows always receive
-    the same ids whatever their input partitioning.
+    the same ids whatever their input partitioning. ``count`` is the number of rows when the
+    caller has already counted them.
     """
     spark = rows.sparkSession
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    n = rows.count()
+    n = rows.count() if count is None else count
     if n == 0:
         return spark.createDataFrame([], T.StructType([*rows.schema.fields, T.StructField(id_col, T.LongType())]))
     if n <= single_task_rows:

@@ -65,6 +65,7 @@ class UpsertResult:
 
     table: DataFrame
     flagged: DataFrame
+    max_id: int
     _cached: DataFrame
 
     def release(self) -> None:
@@ -81,6 +82,7 @@ def upsert(
     touch: str = "changed",
     stamp_col: str = "load_dttm",
     prefer: Sequence[tuple[str, str]] | None = None,
+    current_max: int | None = None,
 ) -> UpsertResult:
     """Merge ``incoming`` (one row per key) into ``target`` by ``keys``.
 
@@ -91,7 +93,8 @@ def upsert(
 
     With ``prefer`` (an order as in ``pick_first``), a match keeps whichever of the stored and
     incoming values sorts first, so that merging increments in any order, or the same increment
-    twice, ends with the value a single load of everything would pick.
+    twice, ends with the value a single load of everything would pick. ``current_max`` is the
+    target's largest id when the caller already knows it (saving a scan).
     """
     if touch not in ("changed", "always"):
         raise ValueError(f"touch must be 'changed' or 'always', not {touch!r}")
@@ -119,11 +122,15 @@ def upsert(
         (in_s & differs).alias("is_changed"),
     )
     new_rows = joined.where(~in_t).select(*[F.col(f"s.{c}").alias(c) for c in [*keys, *update_cols]])
-    numbered = assign_keys(new_rows, keys, max_key(target, id_col), id_col).select(
+    start = max_key(target, id_col) if current_max is None else current_max
+    n_new = new_rows.count()
+    numbered = assign_keys(new_rows, keys, start, id_col, count=n_new).select(
         id_col, *keys, *update_cols, stamp.alias(stamp_col), F.lit(True).alias("is_new"), F.lit(False).alias("is_changed")
     )
     flagged = existing.unionByName(numbered)
-    return UpsertResult(table=flagged.drop("is_new", "is_changed"), flagged=flagged, _cached=joined)
+    return UpsertResult(
+        table=flagged.drop("is_new", "is_changed"), flagged=flagged, max_id=start + n_new, _cached=joined
+    )
 
 
 def update_rows(

@@ -124,7 +124,7 @@ def recompute_customers(star: Star, customers: DataFrame) -> DataFrame:
     return customer_report(star, lines=lines)
 
 
-def apply_report(mart: DataFrame, rows: DataFrame, customers: DataFrame) -> DataFrame:
+def apply_report(mart: DataFrame, rows: DataFrame, customers: DataFrame, current_max: int | None = None) -> DataFrame:
     """Replace the mart rows of ``customers`` by ``rows``, keeping the id of each customer-month.
 
     A customer-month never disappears (facts are never deleted and keep their customer and
@@ -134,7 +134,8 @@ def apply_report(mart: DataFrame, rows: DataFrame, customers: DataFrame) -> Data
     matched = rows.join(ids, MART_KEY, "left")
     kept = matched.where(F.col("id").isNotNull()).select(*MART_COLUMNS)
     fresh = matched.where(F.col("id").isNull()).drop("id")
-    numbered = assign_keys(fresh, ["report_period", "customer_id"], max_key(mart, "id"), "id").select(*MART_COLUMNS)
+    start = max_key(mart, "id") if current_max is None else current_max
+    numbered = assign_keys(fresh, ["report_period", "customer_id"], start, "id").select(*MART_COLUMNS)
     untouched = mart.join(customers.select("customer_id"), "customer_id", "left_anti").select(*MART_COLUMNS)
     return untouched.unionByName(kept).unionByName(numbered)
 
@@ -176,13 +177,19 @@ def refresh_mart_snapshot(store: Store, strict: bool = False) -> RefreshResult:
     new_mark = processed_mark(star, mark)
 
     recomputed = recompute_customers(star, touched).checkpoint(eager=True)
-    updated = apply_report(mart, recomputed, touched)
-    snap = store.begin(_mart_kind(epoch))
+    kind = _mart_kind(epoch)
+    known_max = store.meta(kind).get("max_id", 0 if store.latest(kind) is None else None)
+    updated = apply_report(mart, recomputed, touched, known_max)
+    snap = store.begin(kind)
     written = snap.write(MART_TABLE, updated.select(*[F.col(c).cast(MART[c].dataType) for c in MART_COLUMNS]))
-    violations = snap.write(VIOLATIONS_TABLE, check_mart_constraints(written)).collect()
+    checked = check_mart_constraints(written)
+    violations = checked.collect()
     if violations and strict:
         raise MartViolation([tuple(v) for v in violations])
-    store.commit(snap, new_mark)
+    if violations:
+        snap.write(VIOLATIONS_TABLE, spark.createDataFrame(violations, checked.schema))
+    max_id = written.agg(F.max("id")).first()[0] or 0
+    store.commit(snap, new_mark, {"max_id": int(max_id)})
     return RefreshResult(written, new_mark, n_touched, [tuple(v) for v in violations])
 
 

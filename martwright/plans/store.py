@@ -10,6 +10,7 @@ fresh folder. Old snapshots stay until the caller removes them. One writer at a
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ MANIFEST = T.StructType(
         T.StructField("path", T.StringType(), False),
         T.StructField("stamp", T.TimestampNTZType(), True),
         T.StructField("published_at", T.TimestampNTZType(), False),
+        T.StructField("meta", T.StringType(), True),
     ]
 )
 
@@ -85,12 +87,22 @@ class Store:
         folder = kind.replace("@", "/")
         return Snapshot(self, kind, version, f"{self.root}/{folder}/{version:08d}-{uuid.uuid4().hex[:12]}")
 
-    def commit(self, snap: Snapshot, stamp: dt.datetime | None = None) -> None:
-        """Make a snapshot current: the manifest row is written last."""
-        row = (snap.kind, snap.version, snap.path, stamp, dt.datetime.now().replace(microsecond=0))
+    def commit(self, snap: Snapshot, stamp: dt.datetime | None = None, meta: dict | None = None) -> None:
+        """Make a snapshot current: the manifest row is written last.
+
+        ``meta`` holds small facts about the snapshot (such as the largest surrogate key of each
+        table) that later runs read without scanning the tables.
+        """
+        text = json.dumps(meta, sort_keys=True) if meta else None
+        row = (snap.kind, snap.version, snap.path, stamp, dt.datetime.now().replace(microsecond=0), text)
         self.spark.createDataFrame([row], MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
         self._rows = None
 
+    def meta(self, kind: str) -> dict:
+        """The ``meta`` of the latest snapshot of ``kind``; empty when there is none."""
+        row = self.latest(kind)
+        return json.loads(row.meta) if row is not None and row.meta else {}
+
     def record(self, kind: str, version: int, stamp: dt.datetime | None = None) -> None:
         """Publish a manifest row that carries no tables, such as a progress marker."""
         self.commit(Snapshot(self, kind, version, ""), stamp)

@@ -166,6 +166,8 @@ def load_warehouse(
     if previous is not None and previous.stamp is not None and load_ts <= previous.stamp:
         raise ValueError(f"load time {load_ts} is not later than the previous load at {previous.stamp}")
     star = current_star(store)
+    known_max = store.meta(WAREHOUSE).get("max_ids", {}) if previous is not None else {}
+    max_ids: dict[str, int] = {}
 
     records = union_sources(sources).persist(StorageLevel.MEMORY_AND_DISK)
     valid = valid_records(records)
@@ -183,7 +185,9 @@ def load_warehouse(
             load_ts,
             touch,
             prefer=[(a, "asc") for a in dim.attributes] if merge == "best" else None,
+            current_max=known_max.get(dim.table, 0 if previous is None else None),
         )
+        max_ids[dim.table] = merged.max_id
         dims[dim.table] = snap.write(dim.table, merged.table.select(*WAREHOUSE_SCHEMAS[dim.table].fieldNames()))
         cached.append(merged._cached)
 
@@ -197,11 +201,13 @@ def load_warehouse(
         load_ts,
         touch,
         prefer=FACT_VERSION_ORDER if merge == "best" else None,
+        current_max=known_max.get("f_order", 0 if previous is None else None),
     )
+    max_ids["f_order"] = facts.max_id
     cached.append(facts._cached)
     f_order = snap.write("f_order", facts.table.select(*WAREHOUSE_SCHEMAS["f_order"].fieldNames()))
     rejects = snap.write("rejects", reject_invalid_records(records))
-    store.commit(snap, load_ts)
+    store.commit(snap, load_ts, {"max_ids": max_ids})
     for df in cached:
         df.unpersist()
     return LoadResult(Star(f_order=f_order, **dims), rejects, snap.version, load_ts)
