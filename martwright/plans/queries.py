@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.plans import analytics, audits, quality, refresh, report, warehouse
+from martwright.plans import analytics, audits, marketing, quality, refresh, report, warehouse
 from martwright.plans.store import Store
 from martwright.plans.warehouse import (
     Star,
@@ -312,6 +312,21 @@ def approx_spend_deciles(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_spend_deciles(customer_report(spark, source_dir))
 
 
+def next_month_spend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's expected spend in the month after the last reported one."""
+    return marketing.next_month_spend_forecast(customer_report(spark, source_dir))
+
+
+def craftsman_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to five new craftsmen per customer, popular in the customer's favourite category."""
+    return marketing.craftsman_recommendations(star_of(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loyalty segments by spend, frequency, recency and favourite category."""
+    return marketing.customer_segments(star_of(spark, source_dir))
+
+
 def last_update_date(sources: SourceTables) -> dt.date:
     """The date of the latest ``updated_at`` in the four order tables: where the data ends."""
     latest = None
