@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.constraints import check_constraints
 from martwright.operators.keys import assign_keys, max_key
-from martwright.plans.report import customer_report, priced_facts
+from martwright.plans.report import customer_report
 from martwright.plans.store import Store
 from martwright.plans.warehouse import Star, read_star
 from martwright.schemas import LOAD_LOG, MART, MART_COLUMNS, MART_KEY, MART_NULLABLE, REPORT_COLUMNS
@@ -120,8 +120,8 @@ def processed_mark(star: Star, mark: dt.datetime) -> dt.datetime | None:
 
 def recompute_customers(star: Star, customers: DataFrame) -> DataFrame:
     """Report rows of the given customers, from their full history."""
-    lines = priced_facts(star).join(customers.select("customer_id"), "customer_id", "left_semi")
-    return customer_report(star, lines=lines)
+    facts = star.f_order.join(customers.select("customer_id"), "customer_id", "left_semi")
+    return customer_report(star, facts=facts)
 
 
 def apply_report(mart: DataFrame, rows: DataFrame, customers: DataFrame, current_max: int | None = None) -> DataFrame:

@@ -60,10 +60,10 @@ def derive_line_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def priced_facts(star: Star) -> DataFrame:
+def priced_facts(star: Star, facts: DataFrame | None = None) -> DataFrame:
     """Facts with the price and category of their product, plus days and month: all the metrics read."""
     products = star.d_product.select("product_id", "product_type", "product_price")
-    return derive_line_columns(star.f_order.join(products, "product_id"))
+    return derive_line_columns((star.f_order if facts is None else facts).join(products, "product_id"))
 
 
 def order_lines(star: Star) -> DataFrame:
@@ -144,21 +144,24 @@ CRAFTSMAN_ROLE = PartyRole(
 )
 
 
-def party_report(star: Star, role: PartyRole, top_scope: str = "party", lines: DataFrame | None = None) -> DataFrame:
+def party_report(star: Star, role: PartyRole, top_scope: str = "party", facts: DataFrame | None = None) -> DataFrame:
     """The monthly report for one side of the orders.
 
     ``top_scope="party"`` picks favourites over the party's whole history, ``"month"`` within
-    each report month. ``lines`` may restrict the facts (for instance to changed customers); it
-    defaults to all priced facts.
+    each report month. ``facts`` may restrict the fact rows (for instance to changed customers);
+    it defaults to all facts. The favourite partner is counted from the facts alone, without the
+    product join that spend and categories need.
     """
     if top_scope not in ("party", "month"):
         raise ValueError("top_scope must be 'party' or 'month'")
-    lines = priced_facts(star) if lines is None else lines
+    facts = star.f_order if facts is None else facts
+    lines = priced_facts(star, facts)
     key = [role.party_id, "report_period"]
     fav_key = [role.party_id] if top_scope == "party" else key
     metrics = monthly_aggregates(lines, key, role.money_col)
     category = favourites(lines, fav_key, "product_type", "top_product_category")
-    partner = favourites(lines, fav_key, role.partner_id, role.partner_alias)
+    partner_lines = facts if top_scope == "party" else derive_line_columns(facts)
+    partner = favourites(partner_lines, fav_key, role.partner_id, role.partner_alias)
     attributes = getattr(star, role.dimension).select(role.party_id, *role.attributes)
     return (
         metrics.join(attributes, role.party_id)
@@ -167,10 +170,10 @@ def party_report(star: Star, role: PartyRole, top_scope: str = "party", lines: D
     )
 
 
-def customer_report(star: Star, top_scope: str = "customer", lines: DataFrame | None = None) -> DataFrame:
+def customer_report(star: Star, top_scope: str = "customer", facts: DataFrame | None = None) -> DataFrame:
     """One row per customer and month, in the mart's 18 columns (no ``id``)."""
     scope = "party" if top_scope == "customer" else top_scope
-    return cast_to_schema(party_report(star, CUSTOMER_ROLE, scope, lines), REPORT)
+    return cast_to_schema(party_report(star, CUSTOMER_ROLE, scope, facts), REPORT)
 
 
 CRAFTSMAN_REPORT_COLUMNS = [
