@@ -284,11 +284,33 @@ def approx_top_craftsmen(star: Star, share: float = 0.01) -> DataFrame:
 
 
 def approx_spend_deciles(report: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate deciles of customer spend per month from the report rows."""
+    """Approximate deciles of customer spend per month from the report rows.
+
+    ``percentile_approx`` gives, per month and decile, the first value whose rank reaches the
+    target; when a run of tied values straddles the target, the largest value below the run can
+    be closer in rank. One more aggregate over the report rows joined to their month's nine
+    candidates (a small side: nine rows per month) counts both ranks and keeps the closer value.
+    """
     qs = [q / 10 for q in range(1, 10)]
     per_month = report.groupBy("report_period").agg(
-        F.percentile_approx("customer_money", qs, accuracy).alias("spend")
+        F.percentile_approx("customer_money", qs, accuracy).alias("spend"), F.count(F.lit(1)).alias("n")
+    )
+    candidates = per_month.select("report_period", "n", F.posexplode("spend").alias("pos", "value"))
+    money = F.col("customer_money")
+    ranks = (
+        report.select("report_period", "customer_money")
+        .join(candidates, "report_period")
+        .groupBy("report_period", "pos", "value", "n")
+        .agg(
+            F.count_if(money <= F.col("value")).alias("le"),
+            F.count_if(money < F.col("value")).alias("lt"),
+            F.max(F.when(money < F.col("value"), money)).alias("below"),
+        )
     )
-    return per_month.select("report_period", F.posexplode("spend").alias("pos", "value")).select(
-        "report_period", (F.col("pos") + 1).cast("int").alias("decile"), F.col("value").cast(MONEY).alias("spend_at")
+    target = (F.col("pos") + 1) * F.col("n") / F.lit(10)
+    closer_below = F.col("below").isNotNull() & (F.abs(F.col("lt") - target) < F.abs(F.col("le") - target))
+    return ranks.select(
+        "report_period",
+        (F.col("pos") + 1).cast("int").alias("decile"),
+        F.when(closer_below, F.col("below")).otherwise(F.col("value")).cast(MONEY).alias("spend_at"),
     )
