@@ -265,3 +265,8 @@ def sum_money(col: str | Column) -> Column:
     """A sum of prices that cannot overflow the report's money type."""
     return F.sum(col).cast(TOTAL_MONEY)
 
+
+
+def sort_by_period(report: DataFrame) -> DataFrame:
+    """Report rows in month order, then by customer: the order in which new mart rows are numbered."""
+    return report.orderBy("report_period", "customer_id")

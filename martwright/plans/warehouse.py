@@ -19,7 +19,6 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ from martwright.schemas import (
     REQUIRED_FOR_VALID,
     WAREHOUSE_SCHEMAS,
 )
-from martwright.sources.assemble import union_sources
+from martwright.sources.assemble import stage, union_sources
 from martwright.sources.tables import SourceTables
 
 WAREHOUSE = "warehouse"
@@ -169,7 +168,7 @@ def load_warehouse(
     known_max = store.meta(WAREHOUSE).get("max_ids", {}) if previous is not None else {}
     max_ids: dict[str, int] = {}
 
-    records = union_sources(sources).persist(StorageLevel.MEMORY_AND_DISK)
+    records = stage(union_sources(sources))
     valid = valid_records(records)
     snap = store.begin(WAREHOUSE)
     cached = [records]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,3 +111,15 @@ def union_sources(src: SourceTables) -> DataFrame:
     anything that differs, such as the same order under two ids, stays.
     """
     return reduce(DataFrame.unionByName, assembled_sources(src).values()).distinct()
+
+
+def stage(records: DataFrame, name: str | None = None) -> DataFrame:
+    """Keep a result for reuse by later steps of the same job (memory, spilling to disk).
+
+    Lost blocks are recomputed from lineage if an executor goes away; ``name`` also registers it
+    as a temporary view for SQL steps.
+    """
+    staged = records.persist(StorageLevel.MEMORY_AND_DISK)
+    if name:
+        staged.createOrReplaceTempView(name)
+    return staged
