@@ -17,6 +17,7 @@ from martwright.functions.columns import age_band, months_between_periods, platf
 from martwright.plans.report import priced_facts
 from martwright.plans.warehouse import Star
 from martwright.schemas import CRAFTSMAN_KEY, CUSTOMER_KEY, MEDIAN_DAYS, MONEY, TOTAL_MONEY
+from martwright.session import checkpoint_root
 
 
 def _customer_names(star: Star) -> DataFrame:
@@ -274,12 +275,14 @@ def approx_active_customers_by_month(star: Star, rsd: float = 0.01) -> DataFrame
 def approx_top_craftsmen(star: Star, share: float = 0.01) -> DataFrame:
     """Craftsmen with at least ``share`` of all facts, with their order counts, in one scan.
 
-    The counts are combined per craftsman on the map side; the total comes from the same
-    aggregated rows, so the facts are read once. Counts are exact, within any error bound.
+    The facts are read once, into per-craftsman counts combined on the map side; those counts
+    are checkpointed, and the total and the threshold come from them, not from the facts.
+    Counts are exact, within any error bound.
     """
-    counts = star.f_order.groupBy("craftsman_id").agg(F.count(F.lit(1)).alias("est_orders"))
-    total = F.sum("est_orders").over(Window.partitionBy())
-    heavy = counts.withColumn("_total", total).where(F.col("est_orders") >= F.lit(share) * F.col("_total"))
+    checkpoint_root(star.f_order.sparkSession)
+    counts = star.f_order.groupBy("craftsman_id").agg(F.count(F.lit(1)).alias("est_orders")).checkpoint(eager=True)
+    total = counts.agg(F.sum("est_orders")).first()[0] or 0
+    heavy = counts.where(F.col("est_orders") >= F.lit(share * total))
     return heavy.join(_craftsman_names(star), "craftsman_id").select(*CRAFTSMAN_KEY, "est_orders")
 
 
