@@ -7,6 +7,8 @@ Surrogate keys of a first load into an empty warehouse are numbered in natural-k
 
 from __future__ import annotations
 
+from martwright.schemas import SOURCE_SCHEMAS
+
 # The star of a first load: distinct records, valid records, dimensions with keys, facts.
 WAREHOUSE_CTES = """
 with records as (
@@ -566,3 +568,35 @@ CHECK_MART_CONSTRAINTS_SQL = _over_report(
 REBUILD_MART_SQL = _over_report(
     "select row_number() over (order by report_period, customer_id) as id, * from report"
 )
+
+
+SOURCE_QUALITY_PROFILE_SQL = "\nunion all\n".join(
+    f"select '{table}' as table_name, '{col}' as column_name, count(*) as row_count, "
+    f"count(*) - count({col}) as null_count, count(distinct {col}) as distinct_count from {table}"
+    for table, schema in SOURCE_SCHEMAS.items()
+    for col in schema.fieldNames()
+)
+
+
+def _legacy_and_external() -> tuple[str, str]:
+    """The warehouse CTEs over the three legacy systems only, and over the external system only."""
+    parts = WAREHOUSE_CTES.split("    union\n")
+    head, wide_part = parts[0].split("with records as (\n", 1)
+    legacy = head + "with records as (\n" + "    union\n".join([wide_part, *parts[1:3]]) + "),\n" + parts[3].split("),\n", 1)[1]
+    external = head + "with records as (\n" + parts[3]
+    return legacy, external
+
+
+_LEGACY_CTES, _EXTERNAL_CTES = _legacy_and_external()
+
+INTEGRATE_EXTERNAL_SOURCE_SQL = f"""
+with legacy as ({_LEGACY_CTES} select * from facts),
+external as ({_EXTERNAL_CTES} select * from facts)
+select {FACT_KEY_COLUMNS}, order_completion_date, order_status, 'external' as values_from from external
+union all
+select {FACT_KEY_COLUMNS}, order_completion_date, order_status, 'legacy' from legacy l
+where not exists (select 1 from external e where e.customer_name = l.customer_name and e.customer_email = l.customer_email
+    and e.craftsman_name = l.craftsman_name and e.craftsman_email = l.craftsman_email and e.product_name = l.product_name
+    and e.product_description = l.product_description and e.product_price = l.product_price
+    and e.order_created_date = l.order_created_date)
+"""

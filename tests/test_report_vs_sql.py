@@ -48,6 +48,8 @@ CASES = [
     ("age_band_spend", reference_sql.AGE_BAND_SPEND_SQL),
     ("craftsman_customer_reach", reference_sql.CRAFTSMAN_CUSTOMER_REACH_SQL),
     ("check_mart_constraints", reference_sql.CHECK_MART_CONSTRAINTS_SQL),
+    ("source_quality_profile", reference_sql.SOURCE_QUALITY_PROFILE_SQL),
+    ("integrate_external_source", reference_sql.INTEGRATE_EXTERNAL_SOURCE_SQL),
 ]
 
 
