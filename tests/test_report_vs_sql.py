@@ -60,3 +60,35 @@ def test_matches_reference_sql(spark, sf001, name, sql):
 
 def test_rebuilt_mart_matches_reference_sql(spark, sf001):
     assert_same(queries.rebuild_mart(spark, sf001), reference_sql.REBUILD_MART_SQL, sf001)
+
+
+ODD_CASES = [
+    c
+    for c in CASES
+    if c[0]
+    in {
+        "customer_report",
+        "warehouse_facts",
+        "union_sources_query",
+        "reject_invalid_records",
+        "orphan_source_orders",
+        "cross_source_duplicates",
+        "natural_key_conflicts",
+        "status_anomalies",
+        "source_quality_profile",
+        "category_pair_affinity",
+        "age_band_spend",
+        "check_mart_constraints",
+    }
+]
+
+
+@pytest.mark.parametrize("name,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_odd_tables_match_reference_sql(spark, data_dir, name, sql):
+    """The same comparison over tables full of nulls, repeated rows and repeated keys."""
+    import os
+
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    assert_same(getattr(queries, name)(spark, odd), sql, odd)
