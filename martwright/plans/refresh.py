@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,13 +173,15 @@ def refresh_mart_snapshot(store: Store, strict: bool = False) -> RefreshResult:
     if star is None:
         return RefreshResult(mart, None, 0, [])
     mark = read_watermark(read_log(store))
-    touched = touched_customers(star, mark).checkpoint(eager=True)
+    # Both intermediates have short lineage; cached blocks lost with an executor are recomputed.
+    touched = touched_customers(star, mark).persist(StorageLevel.MEMORY_AND_DISK)
     n_touched = touched.count()
     if n_touched == 0:
+        touched.unpersist()
         return RefreshResult(mart, None, 0, [])
     new_mark = processed_mark(star, mark)
 
-    recomputed = recompute_customers(star, touched).checkpoint(eager=True)
+    recomputed = recompute_customers(star, touched).persist(StorageLevel.MEMORY_AND_DISK)
     kind = _mart_kind(epoch)
     known_max = store.meta(kind).get("max_id", 0 if store.latest(kind) is None else None)
     updated = apply_report(mart, recomputed, touched, known_max)
@@ -192,6 +195,8 @@ def refresh_mart_snapshot(store: Store, strict: bool = False) -> RefreshResult:
         snap.write(VIOLATIONS_TABLE, spark.createDataFrame(violations, checked.schema))
     max_id = written.agg(F.max("id")).first()[0] or 0
     store.commit(snap, new_mark, {"max_id": int(max_id)})
+    recomputed.unpersist()
+    touched.unpersist()
     return RefreshResult(written, new_mark, n_touched, [tuple(v) for v in violations])
 
 

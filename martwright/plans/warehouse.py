@@ -2,8 +2,8 @@
 
 Steps, each a Spark plan:
 
-1. Assemble the four systems and keep the distinct order records (staged for reuse).
-2. Set aside records with a missing natural-key part as rejects.
+1. Assemble the four systems onto one record shape (staged for reuse).
+2. Set aside the distinct records with a missing natural-key part as rejects.
 3. Merge craftsmen, products and customers by natural key; new members get stable keys.
    The dimensions are written first, so that facts refer to fixed keys.
 4. Pick one version per fact key, swap natural keys for dimension keys, and merge the facts.
@@ -11,6 +11,10 @@ Steps, each a Spark plan:
 
 Each merge restamps only rows that it inserts or whose values change (``touch="changed"``), so a
 repeated load with unchanged sources changes nothing and the report refresh finds no work.
+
+The distinct records of all systems are not materialised: members and fact versions are picked
+by ``min`` aggregates, which repeated rows cannot change, so the load skips the shuffle of every
+record on all 19 columns and only the (small) reject set is deduplicated.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ from martwright.schemas import (
     REQUIRED_FOR_VALID,
     WAREHOUSE_SCHEMAS,
 )
-from martwright.sources.assemble import stage, union_sources
+from martwright.sources.assemble import stage, union_all_sources
 from martwright.sources.tables import SourceTables
 
 WAREHOUSE = "warehouse"
@@ -168,7 +172,7 @@ def load_warehouse(
     known_max = store.meta(WAREHOUSE).get("max_ids", {}) if previous is not None else {}
     max_ids: dict[str, int] = {}
 
-    records = stage(union_sources(sources))
+    records = stage(union_all_sources(sources))
     valid = valid_records(records)
     snap = store.begin(WAREHOUSE)
     cached = [records]
@@ -205,7 +209,7 @@ def load_warehouse(
     max_ids["f_order"] = facts.max_id
     cached.append(facts._cached)
     f_order = snap.write("f_order", facts.table.select(*WAREHOUSE_SCHEMAS["f_order"].fieldNames()))
-    rejects = snap.write("rejects", reject_invalid_records(records))
+    rejects = snap.write("rejects", reject_invalid_records(records).distinct())
     store.commit(snap, load_ts, {"max_ids": max_ids})
     for df in cached:
         df.unpersist()

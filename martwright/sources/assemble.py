@@ -104,13 +104,18 @@ def tagged_sources(src: SourceTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def union_all_sources(src: SourceTables) -> DataFrame:
+    """All assembled rows of the four systems, repeats kept (no shuffle)."""
+    return reduce(DataFrame.unionByName, assembled_sources(src).values())
+
+
 def union_sources(src: SourceTables) -> DataFrame:
     """The distinct order records of all four systems.
 
     Rows equal on all 19 columns, source ids included, collapse to one (nulls compare equal);
     anything that differs, such as the same order under two ids, stays.
     """
-    return reduce(DataFrame.unionByName, assembled_sources(src).values()).distinct()
+    return union_all_sources(src).distinct()
 
 
 def stage(records: DataFrame, name: str | None = None) -> DataFrame:
