@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import KNOWN_STATUSES
+from martwright.plans.store import Store
 from martwright.plans.warehouse import Star, facts_with_natural_keys, is_valid, valid_records
 from martwright.schemas import CRAFTSMAN_KEY, CUSTOMER_KEY, FACT_NATURAL_KEY
 from martwright.sources.assemble import tagged_sources, union_sources
@@ -33,6 +34,17 @@ def orphan_source_orders(src: SourceTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+QUARANTINE = "quarantine"
+
+
+def quarantine_orphans(store: Store, src: SourceTables) -> DataFrame:
+    """Write the orphaned order rows to a quarantine snapshot of the store and return them from it."""
+    snap = store.begin(QUARANTINE)
+    written = snap.write("orphan_source_orders", orphan_source_orders(src))
+    store.commit(snap)
+    return written
+
+
 def source_quality_profile(src: SourceTables) -> DataFrame:
     """Rows, nulls and exact distinct non-null values for every column of every source table.
 

@@ -208,7 +208,9 @@ def reject_invalid_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_source_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.orphan_source_orders(scan_sources(spark, source_dir))
+    """Order rows the source joins would drop, written to a quarantine table and read back."""
+    store = Store(spark, new_work_dir(spark, "quarantine"))
+    return quality.quarantine_orphans(store, scan_sources(spark, source_dir))
 
 
 def source_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
