@@ -20,6 +20,7 @@ record on all 19 columns and only the (small) reject set is deduplicated.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -177,8 +178,7 @@ def load_warehouse(
     snap = store.begin(WAREHOUSE)
     cached = [records]
 
-    dims: dict[str, DataFrame] = {}
-    for dim in DIMENSIONS:
+    def merge_dimension(dim: Dimension):
         merged = upsert(
             getattr(star, dim.table),
             dimension_members(valid, dim),
@@ -190,9 +190,16 @@ def load_warehouse(
             prefer=[(a, "asc") for a in dim.attributes] if merge == "best" else None,
             current_max=known_max.get(dim.table, 0 if previous is None else None),
         )
-        max_ids[dim.table] = merged.max_id
-        dims[dim.table] = snap.write(dim.table, merged.table.select(*WAREHOUSE_SCHEMAS[dim.table].fieldNames()))
-        cached.append(merged._cached)
+        written = snap.write(dim.table, merged.table.select(*WAREHOUSE_SCHEMAS[dim.table].fieldNames()))
+        return dim.table, merged, written
+
+    # The three dimensions are independent: their jobs run concurrently and share the cluster.
+    dims: dict[str, DataFrame] = {}
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        for table, merged, written in pool.map(merge_dimension, DIMENSIONS):
+            max_ids[table] = merged.max_id
+            dims[table] = written
+            cached.append(merged._cached)
 
     staged = resolve_keys(pick_fact_versions(valid), dims["d_customer"], dims["d_craftsman"], dims["d_product"])
     facts = upsert(
