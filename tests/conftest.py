@@ -44,9 +44,8 @@ def spark() -> SparkSession:
     )
     session = SparkSession.getActiveSession()
     if session is None:
-        if not builder._options.get("spark.checkpoint.dir"):
-            builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-        session = builder.getOrCreate()
+        # A fresh checkpoint folder per test run; a session that already has one keeps it.
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
