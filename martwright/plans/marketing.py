@@ -145,12 +145,8 @@ def customer_features(star: Star) -> DataFrame:
     )
 
 
-def customer_segments(star: Star, k: int = 5, seed: int = 7) -> DataFrame:
-    """Customers clustered by k-means on standardised spend, frequency, recency and favourite category.
-
-    Spark ML's k-means runs distributed (k-means|| initialisation, fixed seed); each customer
-    gets the segment of the nearest centre and the distance to it.
-    """
+def segment_model(star: Star, k: int = 5, seed: int = 7):
+    """The fitted feature pipeline and k-means model, with the per-customer feature rows."""
     features = customer_features(star)
     pipeline = Pipeline(
         stages=[
@@ -162,7 +158,16 @@ def customer_segments(star: Star, k: int = 5, seed: int = 7) -> DataFrame:
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
         ]
     )
-    model = pipeline.fit(features)
+    return pipeline.fit(features), features
+
+
+def customer_segments(star: Star, k: int = 5, seed: int = 7) -> DataFrame:
+    """Customers clustered by k-means on standardised spend, frequency, recency and favourite category.
+
+    Spark ML's k-means runs distributed (k-means|| initialisation, fixed seed); each customer
+    gets the segment of the nearest centre and the distance to it.
+    """
+    model, features = segment_model(star, k, seed)
     centres = model.stages[-1].clusterCenters()
     assigned = model.transform(features)
     spark = features.sparkSession

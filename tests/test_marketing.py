@@ -57,9 +57,18 @@ def test_recommendations_equal_brute_force(spark, tmp_path):
 
 
 def test_segments_assign_nearest_centre(spark, tmp_path):
+    import numpy as np
+    from pyspark.ml.functions import vector_to_array
+
     star = _star(spark, tmp_path)
-    seg = marketing.customer_segments(star, k=2, seed=3).collect()
-    assert {r.customer_id for r in seg} == {1, 2, 3}
-    assert all(r.segment in (0, 1) and r.distance_to_centre >= 0 for r in seg)
+    seg = {r.customer_id: r for r in marketing.customer_segments(star, k=2, seed=3).collect()}
+    assert set(seg) == {1, 2, 3}
+    model, features = marketing.segment_model(star, k=2, seed=3)
+    centres = np.array(model.stages[-1].clusterCenters())
+    vectors = model.transform(features).select("customer_id", vector_to_array("features").alias("f")).collect()
+    for row in vectors:
+        distances = np.sqrt(((centres - np.array(row.f)) ** 2).sum(axis=1))
+        assert seg[row.customer_id].segment == int(distances.argmin())
+        assert abs(seg[row.customer_id].distance_to_centre - distances.min()) < 1e-9
     again = {r.customer_id: r.segment for r in marketing.customer_segments(star, k=2, seed=3).collect()}
-    assert again == {r.customer_id: r.segment for r in seg}
+    assert again == {c: r.segment for c, r in seg.items()}
