@@ -105,3 +105,18 @@ def test_check_constraints_reports_nulls_and_duplicate_keys(spark):
     df = spark.createDataFrame([(1, "a", None), (1, "a", "x"), (2, None, "y")], "k int, p string, v string")
     got = sorted(tuple(r) for r in check_constraints(df, ["p", "v"], ["k", "p"]).collect())
     assert got == [("not_null", "p", 1), ("not_null", "v", 1), ("unique", "k,p", 2)]
+
+
+def test_violating_rows_lists_each_broken_rule(spark):
+    from martwright.operators.constraints import violating_rows
+
+    df = spark.createDataFrame([(1, "a", None), (1, "a", "x"), (2, None, "y"), (3, "c", "z")], "k int, p string, v string")
+    got = sorted(((r.k, r.p, r.v, tuple(r.broken_rules)) for r in violating_rows(df, ["p", "v"], ["k", "p"]).collect()), key=repr)
+    assert got == sorted(
+        [
+            (1, "a", None, ("not_null:v", "unique:k,p")),
+            (1, "a", "x", ("unique:k,p",)),
+            (2, None, "y", ("not_null:p",)),
+        ],
+        key=repr,
+    )
