@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martwright.llm.components import connected_components
+from martwright.llm.lookups import likely_rows
 from martwright.llm.storage import read_table, stored
 from martwright.llm.word_hashes import mix, shingles, text_blocks, word_hashes
 
@@ -127,7 +128,7 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
 def confirmed_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingles")
+    sets = stored(likely_rows(docs.select("doc_id", "text"), wanted).mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingles")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))

@@ -30,8 +30,9 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(p, dtype=_U)
 
 
-#: The value of each byte; A-Z count as a-z.
-_BYTES = mix(np.arange(1, 257, dtype=_U), 0x5851F42D4C957F2D)
+#: The value of each byte; in the second table, A-Z count as a-z.
+_EXACT_BYTES = mix(np.arange(1, 257, dtype=_U), 0x5851F42D4C957F2D)
+_BYTES = _EXACT_BYTES.copy()
 _BYTES[65:91] = _BYTES[97:123]
 _INVERSE = _U(pow(int(_BASE), -1, 1 << 64))
 _UP, _DOWN = _powers(_BASE, BLOCK_BYTES), _powers(_INVERSE, BLOCK_BYTES)
@@ -54,10 +55,20 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         row = end
 
 
-def _short_text_words(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+def byte_sums(data: np.ndarray, values: np.ndarray = _EXACT_BYTES) -> np.ndarray:
+    """Running polynomial sums over at most ``BLOCK_BYTES`` bytes, from which ``spread`` takes hashes."""
     total = np.zeros(len(data) + 1, _U)
-    np.cumsum(_BYTES[data] * _UP[: len(data)], out=total[1:])
-    return mix((total[last] - total[first]) * _DOWN[first] + (last - first).astype(_U))
+    np.cumsum(values[data] * _UP[: len(data)], out=total[1:])
+    return total
+
+
+def spread(sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from ``first`` up to ``last``, the same wherever they lie."""
+    return (sums[last] - sums[first]) * _DOWN[first] + (last - first).astype(_U)
+
+
+def _short_text_words(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return mix(spread(byte_sums(data, _BYTES), first, last))
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
