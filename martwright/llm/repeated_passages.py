@@ -29,7 +29,7 @@ STEP = (LENGTH - ANCHOR) // 4
 #: Surroundings that one group indexes, on average.
 GROUP_TEXTS = 4000
 #: An anchor with more different surroundings than this doesn't go to a group; its passages are compared by hash.
-MAX_VARIANTS = 10_000
+MAX_VARIANTS = 50_000
 
 PARTS = ["part0", "part1", "part2", "part3"]
 _NONE = np.uint64(np.iinfo(np.uint64).max)
@@ -207,11 +207,13 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     groups = F.lit(max(1, -(-bodies.count() // GROUP_TEXTS)))
     stretch = "anchor long, around long, low long, high long"
     searched = bodies.join(hot, "anchor", "left_anti").groupBy(F.pmod(F.xxhash64("anchor"), groups)).applyInPandas(_index_group, stretch)
-    passages = bodies.join(hot, "anchor", "left_semi").mapInPandas(_passages, "anchor long, around long, low long, passage long")
+    passages = bodies.join(hot, "anchor", "left_semi").repartition("anchor", "around").mapInPandas(_passages, "anchor long, around long, low long, passage long")
     same = ["anchor", "low", "passage"]
     again = passages.groupBy(*same).count().where("count > 1")
     compared = passages.join(again, same).select("anchor", "around", "low", (F.col("low") + LENGTH).alias("high"))
-    stretches = copied.unionByName(searched).unionByName(compared)
+    # All stretches of one text contain its anchor, so together they are a single one.
+    every = copied.unionByName(searched).unionByName(compared)
+    stretches = every.groupBy("anchor", "around").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     return found.join(stretches, ["anchor", "around"]).select("doc_id", (F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))
 
 
