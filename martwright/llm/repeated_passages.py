@@ -197,7 +197,8 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     variants = stored(found.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("first"), *parts), "variants")
     # Surroundings with a copy are repeated as a whole. Others are searched for, if they share a part with different ones.
     copied = variants.where("copies > 1").select("anchor", "around", F.lit(1 - PLACES).cast("long").alias("low"), F.lit(LENGTH).cast("long").alias("high"))
-    each = variants.select("anchor", "around", "copies", "first", F.posexplode(F.array(*PARTS)).alias("k", "part")).where("part != 0")
+    several = variants.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    each = variants.join(several, "anchor").select("anchor", "around", "copies", "first", F.posexplode(F.array(*PARTS)).alias("k", "part")).where("part != 0")
     shared = each.groupBy("anchor", "k", "part").agg(F.count("*").alias("n"), F.min("copies").alias("least")).where("n > 1 and least = 1")
     wanted = each.join(shared, ["anchor", "k", "part"]).select("anchor", "around", "first").distinct()
     per_doc = stored(wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.at", "anchor", "around")).alias("wanted")), "wanted")
