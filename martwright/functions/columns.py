@@ -99,3 +99,12 @@ def date_literal(value: dt.date | str) -> Column:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A time without zone, exactly as given.
+
+    ``F.lit`` of a datetime would first read it in the Python process's zone and then show it in the
+    session's, which shifts it where the two differ.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

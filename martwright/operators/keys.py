@@ -4,66 +4,41 @@ A global ``row_number()`` runs in one task, and ``monotonically_increasing_id``
 and depends on partitioning. Instead the new rows are range-partitioned and sorted by their
 natural key and checkpointed, so that partitions and row order are fixed; each partition's row
 count then gives it an offset. The ids equal ``start + row_number() OVER (ORDER BY order_by)``
-without any step that sees all rows at once. Only one row per partition is windowed globally.
-Small sets of new rows (a checked count up to ``SINGLE_TASK_ROWS``) are numbered by one window
-task instead, which gives the same ids with fewer jobs.
+without any step that sees all rows at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martwright.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above the low 33 bits
-# Up to this many new rows are numbered by one window task; larger sets use partition offsets.
-SINGLE_TASK_ROWS = 1_000_000
 
 
 def assign_keys(
-    rows: DataFrame,
-    order_by: Sequence[str | Column],
-    start: int,
-    id_col: str,
-    num_partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-    count: int | None = None,
+    rows: DataFrame, order_by: Sequence[str | Column], start: int, id_col: str, num_partitions: int | None = None
 ) -> DataFrame:
     """Number ``rows`` ``start + 1, start + 2, ...`` in ``order_by`` order into ``id_col``.
 
     ``order_by`` should be unique per row (a natural key), so that the same rows always receive
-    the same ids whatever their input partitioning. ``count`` is the number of rows when the
-    caller has already counted them.
+    the same ids whatever their input partitioning.
     """
-    spark = rows.sparkSession
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    n = rows.count() if count is None else count
-    if n == 0:
-        return spark.createDataFrame([], T.StructType([*rows.schema.fields, T.StructField(id_col, T.LongType())]))
-    if n <= single_task_rows:
-        # A checked, bounded number of rows: one sorted task is cheaper than the offset plan.
-        return rows.withColumn(id_col, (F.lit(start) + F.row_number().over(Window.orderBy(*keys))).cast("long"))
-    checkpoint_root(spark)
+    checkpoint_root(rows.sparkSession)
     ranged = rows.repartitionByRange(num_partitions, *keys) if num_partitions else rows.repartitionByRange(*keys)
     fixed = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
-
-    numbered = fixed.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright(F.col("_mid"), _ROW_BITS)
-    )
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: bounded by the partition count, not by the data.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    row_in_part = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(id_col, (F.lit(start) + F.col("_offset") + row_in_part + F.lit(1)).cast("long"))
-        .drop("_mid", "_part", "_offset")
-    )
+    row = F.monotonically_increasing_id()
+    part = F.shiftright(row, _ROW_BITS).cast("int")
+    # One row per partition, so the driver can add them up.
+    counts = {r.part: r.n for r in fixed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets = accumulate((counts.get(i, 0) for i in range(max(counts, default=0))), initial=start)
+    before = F.element_at(F.array(*[F.lit(x).cast("long") for x in offsets]), part + 1)
+    return fixed.withColumn(id_col, before + row.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + F.lit(1))
 
 
 def max_key(df: DataFrame, id_col: str) -> int:

@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import timestamp_literal
 from martwright.operators.keys import assign_keys, max_key
 
 
@@ -111,7 +112,7 @@ def upsert(
         in_s = in_s & take_incoming
     differs = changed_null_safe([F.col(f"t.{c}") for c in update_cols], [F.col(f"s.{c}") for c in update_cols])
     restamp = in_s & (differs if touch == "changed" else F.lit(True))
-    stamp = F.lit(load_ts).cast("timestamp_ntz")
+    stamp = timestamp_literal(load_ts)
 
     existing = joined.where(in_t).select(
         F.col(f"t.{id_col}").alias(id_col),
@@ -124,7 +125,7 @@ def upsert(
     new_rows = joined.where(~in_t).select(*[F.col(f"s.{c}").alias(c) for c in [*keys, *update_cols]])
     start = max_key(target, id_col) if current_max is None else current_max
     n_new = new_rows.count()
-    numbered = assign_keys(new_rows, keys, start, id_col, count=n_new).select(
+    numbered = assign_keys(new_rows, keys, start, id_col).select(
         id_col, *keys, *update_cols, stamp.alias(stamp_col), F.lit(True).alias("is_new"), F.lit(False).alias("is_changed")
     )
     flagged = existing.unionByName(numbered)

@@ -180,11 +180,13 @@ def customer_cohort_retention(star: Star) -> DataFrame:
 
 def age_band_spend(star: Star) -> DataFrame:
     """Spend, orders and buyers per month and the customer's age band on the order date."""
-    lines = priced_facts(star).join(star.d_customer.select("customer_id", "customer_birthday"), "customer_id")
-    banded = lines.withColumn("age_band", age_band(F.col("customer_birthday"), F.col("order_created_date")))
-    per_buyer = banded.groupBy("report_period", "age_band", "customer_id").agg(
+    # One row per customer and day before the join, so a customer with very many orders stays small in it.
+    per_day = priced_facts(star).groupBy("report_period", "order_created_date", "customer_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("product_price").alias("money")
     )
+    lines = per_day.join(star.d_customer.select("customer_id", "customer_birthday"), "customer_id")
+    banded = lines.withColumn("age_band", age_band(F.col("customer_birthday"), F.col("order_created_date")))
+    per_buyer = banded.groupBy("report_period", "age_band", "customer_id").agg(F.sum("n").alias("n"), F.sum("money").alias("money"))
     return per_buyer.groupBy("report_period", "age_band").agg(
         F.sum("n").cast("long").alias("n_orders"),
         F.sum("money").cast(TOTAL_MONEY).alias("spend"),

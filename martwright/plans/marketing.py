@@ -67,7 +67,7 @@ def craftsman_recommendations(star: Star, per_customer: int = 5) -> DataFrame:
     """Up to ``per_customer`` craftsmen a customer has not bought from, popular in their favourite category.
 
     Craftsmen are ranked within each category by distinct buyers (ties to the smaller key). A
-    customer who has used ``s`` craftsmen of the category needs at most ``per_customer + s`` of
+    customer who has used ``s`` craftsmen of the ranking needs at most ``per_customer + s`` of
     the ranking to find ``per_customer`` new ones, so exactly that many positions are generated
     per customer and joined to the ranking on (category, position): the result is exact, and the
     work per customer is bounded by their own history.
@@ -84,9 +84,10 @@ def craftsman_recommendations(star: Star, per_customer: int = 5) -> DataFrame:
         "position",
         F.row_number().over(Window.partitionBy("product_type").orderBy(F.col("buyers").desc(), "craftsman_id")),
     )
-    used = lines.select("customer_id", "product_type", "craftsman_id").distinct()
-    used_in_favourite = used.join(favourite, ["customer_id", "product_type"], "left_semi")
-    seen = used_in_favourite.groupBy("customer_id", "product_type").agg(F.count(F.lit(1)).alias("seen"))
+    # Whatever the category of a purchase, or without one, its craftsman isn't new to the customer.
+    used = priced_facts(star).select("customer_id", "craftsman_id").distinct()
+    used_in_ranking = used.join(favourite, "customer_id").join(ranking, ["product_type", "craftsman_id"], "left_semi")
+    seen = used_in_ranking.groupBy("customer_id", "product_type").agg(F.count(F.lit(1)).alias("seen"))
     wanted = favourite.join(seen, ["customer_id", "product_type"], "left").select(
         "customer_id",
         "product_type",

@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import timestamp_literal
 from martwright.operators.constraints import check_constraints
 from martwright.operators.keys import assign_keys, max_key
 from martwright.plans.report import customer_report
@@ -81,7 +83,7 @@ def read_mart(store: Store) -> DataFrame:
 
 def read_watermark(log: DataFrame) -> dt.datetime:
     """The latest logged load time, or 1900-01-01 for an empty log."""
-    return log.agg(F.coalesce(F.max("load_dttm"), F.lit(EMPTY_LOG_MARK).cast("timestamp_ntz"))).first()[0]
+    return log.agg(F.coalesce(F.max("load_dttm"), timestamp_literal(EMPTY_LOG_MARK))).first()[0]
 
 
 def order_delta(star: Star, mark: dt.datetime) -> DataFrame:
@@ -91,7 +93,7 @@ def order_delta(star: Star, mark: dt.datetime) -> DataFrame:
     left-joined by key, so the planner can broadcast them while they are small.
     ``fact_changed`` marks facts whose own row changed.
     """
-    after = F.col("load_dttm") > F.lit(mark).cast("timestamp_ntz")
+    after = F.col("load_dttm") > timestamp_literal(mark)
 
     def changed(table: DataFrame, key: str, flag: str) -> DataFrame:
         return table.where(after).select(key).withColumn(flag, F.lit(True))
@@ -107,15 +109,28 @@ def order_delta(star: Star, mark: dt.datetime) -> DataFrame:
 
 
 def touched_customers(star: Star, mark: dt.datetime) -> DataFrame:
-    """Distinct customers with at least one delta fact: all their months must be recomputed."""
-    return order_delta(star, mark).select("customer_id").distinct()
+    """Distinct customers with at least one delta fact: all their months must be recomputed.
+
+    Each cause gives its own set of customers, reduced before any shuffle by customer, so one that
+    places a large share of all orders doesn't gather them in one task.
+    """
+    after = F.col("load_dttm") > timestamp_literal(mark)
+    facts = star.f_order
+    ordered = facts.select("customer_id").distinct()
+    causes = [
+        facts.where(after).select("customer_id").distinct(),
+        facts.join(star.d_craftsman.where(after).select("craftsman_id"), "craftsman_id", "left_semi").select("customer_id").distinct(),
+        facts.join(star.d_product.where(after).select("product_id"), "product_id", "left_semi").select("customer_id").distinct(),
+        ordered.join(star.d_customer.where(after).select("customer_id"), "customer_id", "left_semi"),
+    ]
+    return reduce(DataFrame.unionByName, causes).distinct()
 
 
 def processed_mark(star: Star, mark: dt.datetime) -> dt.datetime | None:
     """The newest load stamp among fact and dimension rows changed after ``mark``."""
     stamps = None
     for table in star.as_dict().values():
-        part = table.where(F.col("load_dttm") > F.lit(mark).cast("timestamp_ntz")).select("load_dttm")
+        part = table.where(F.col("load_dttm") > timestamp_literal(mark)).select("load_dttm")
         stamps = part if stamps is None else stamps.unionByName(part)
     return stamps.agg(F.max("load_dttm")).first()[0]
 

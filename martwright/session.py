@@ -2,7 +2,7 @@
 
 Jobs that cut lineage (stable key numbering) or write warehouse snapshots need a folder that every
 executor can reach. On a cluster that is the shared folder named by ``spark.checkpoint.dir``.
-When a session has none (a local session, for instance), the session's own SQL warehouse folder is
+When a local session has none, its own SQL warehouse folder is
 used instead and also becomes the checkpoint folder.
 """
 
@@ -26,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(fallback)
     return fallback

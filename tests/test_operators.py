@@ -18,7 +18,7 @@ def test_distributed_numbering_equals_row_number(spark):
     rnd = random.Random(7)
     keys = rnd.sample(range(10**9), 5000)
     rows = spark.createDataFrame([(f"k{k:010d}", k % 3) for k in keys], "name string, part int").repartition(7)
-    numbered = assign_keys(rows, ["name"], 100, "id", num_partitions=5, single_task_rows=0)
+    numbered = assign_keys(rows, ["name"], 100, "id", num_partitions=5)
     got = {r.name: r.id for r in numbered.collect()}
     expected = {name: 100 + i + 1 for i, name in enumerate(sorted(got))}
     assert got == expected
@@ -27,7 +27,7 @@ def test_distributed_numbering_equals_row_number(spark):
 def test_single_task_numbering_matches_distributed(spark):
     rows = spark.createDataFrame([(f"n{i % 97}-{i}",) for i in range(300)], "name string")
     a = {r.name: r.id for r in assign_keys(rows, ["name"], 0, "id").collect()}
-    b = {r.name: r.id for r in assign_keys(rows, ["name"], 0, "id", single_task_rows=0).collect()}
+    b = {r.name: r.id for r in assign_keys(rows.repartition(7), ["name"], 0, "id", num_partitions=3).collect()}
     assert a == b
     assert sorted(a.values()) == list(range(1, 301))
 
