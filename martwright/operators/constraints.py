@@ -52,4 +52,11 @@ def violating_rows(df: DataFrame, not_null: Sequence[str], unique: Sequence[str]
         nulls.append(F.when(F.col("_key_rows") > 1, F.lit("unique:" + ",".join(unique))))
     broken = F.filter(F.array(*nulls), lambda x: x.isNotNull()) if nulls else F.array()
     out = flagged.withColumn("broken_rules", broken).where(F.size("broken_rules") > 0)
-    return out.drop("_key_rows") if unique else out
+    return out.select(*df.columns, "broken_rules")
+
+
+def broken_rule_counts(rows: DataFrame) -> DataFrame:
+    """The result of ``check_constraints``, counted from the rows that ``violating_rows`` returned."""
+    rule = F.split("broken", ":", 2)
+    counts = rows.select(F.explode("broken_rules").alias("broken")).groupBy("broken").agg(F.count(F.lit(1)).alias("violations"))
+    return counts.orderBy("broken").select(rule[0].alias("rule"), rule[1].alias("column_name"), "violations")

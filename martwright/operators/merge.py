@@ -125,10 +125,12 @@ def upsert(
     new_rows = joined.where(~in_t).select(*[F.col(f"s.{c}").alias(c) for c in [*keys, *update_cols]])
     start = max_key(target, id_col) if current_max is None else current_max
     n_new = new_rows.count()
-    numbered = assign_keys(new_rows, keys, start, id_col).select(
-        id_col, *keys, *update_cols, stamp.alias(stamp_col), F.lit(True).alias("is_new"), F.lit(False).alias("is_changed")
-    )
-    flagged = existing.unionByName(numbered)
+    flagged = existing
+    if n_new:
+        numbered = assign_keys(new_rows, keys, start, id_col).select(
+            id_col, *keys, *update_cols, stamp.alias(stamp_col), F.lit(True).alias("is_new"), F.lit(False).alias("is_changed")
+        )
+        flagged = existing.unionByName(numbered)
     return UpsertResult(
         table=flagged.drop("is_new", "is_changed"), flagged=flagged, max_id=start + n_new, _cached=joined
     )

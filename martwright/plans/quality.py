@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import KNOWN_STATUSES
 from martwright.plans.store import Store
-from martwright.plans.warehouse import Star, facts_with_natural_keys, is_valid, valid_records
+from martwright.plans.warehouse import Star, facts_with_natural_keys, is_valid, reject_invalid_records, valid_records
 from martwright.schemas import CRAFTSMAN_KEY, CUSTOMER_KEY, FACT_NATURAL_KEY
-from martwright.sources.assemble import tagged_sources, union_sources
+from martwright.sources.assemble import tagged_sources, union_all_sources, union_sources
 from martwright.sources.tables import SourceTables
 
 ORPHAN_COLUMNS = ["order_id", "updated_at", "craftsman_id", "product_id", "customer_id"]
@@ -37,14 +37,23 @@ def orphan_source_orders(src: SourceTables) -> DataFrame:
 QUARANTINE = "quarantine"
 
 
-def quarantine_orphans(store: Store, src: SourceTables) -> DataFrame:
-    """Write the orphaned order rows to a quarantine snapshot of the store and return them from it."""
+def _quarantined(store: Store, table: str, rows: DataFrame) -> DataFrame:
     snap = store.begin(QUARANTINE)
-    written = snap.write("orphan_source_orders", orphan_source_orders(src))
+    written = snap.write(table, rows)
     store.commit(snap)
     return written
 
 
+def quarantine_orphans(store: Store, src: SourceTables) -> DataFrame:
+    """Write the orphaned order rows to a quarantine snapshot of the store and return them from it."""
+    return _quarantined(store, "orphan_source_orders", orphan_source_orders(src))
+
+
+def quarantine_rejects(store: Store, src: SourceTables) -> DataFrame:
+    """Write the distinct records with an incomplete natural key to a quarantine snapshot and return them from it."""
+    return _quarantined(store, "invalid_records", reject_invalid_records(union_all_sources(src)).distinct())
+
+
 def source_quality_profile(src: SourceTables) -> DataFrame:
     """Rows, nulls and exact distinct non-null values for every column of every source table.
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.plans import analytics, audits, marketing, quality, refresh, report, warehouse
+from martwright.plans import analytics, audits, marketing, quality, refresh, report
 from martwright.plans.store import Store
 from martwright.plans.warehouse import (
     Star,
@@ -204,7 +204,9 @@ def union_sources_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reject_invalid_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse.reject_invalid_records(union_sources(scan_sources(spark, source_dir)))
+    """Records with an incomplete natural key, written to a quarantine table and read back."""
+    store = Store(spark, new_work_dir(spark, "quarantine"))
+    return quality.quarantine_rejects(store, scan_sources(spark, source_dir))
 
 
 def orphan_source_orders(spark: SparkSession, source_dir: str) -> DataFrame:

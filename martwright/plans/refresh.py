@@ -1,10 +1,11 @@
-"""Incremental maintenance of the stored customer report (the mart) and its load log.
+"""Incremental maintenance of stored monthly reports (marts) and their load logs.
 
-A refresh reads the mark (the newest load time logged so far), finds the facts changed since then
-directly or through their customer, craftsman or product, and recomputes every month of the
-customers they belong to from their full history, since medians and favourites cannot be patched
-from a delta. Rows of other customers are carried over unchanged; recomputed rows keep the id of
-the customer-month they replace, and new customer-months are numbered after the largest id.
+The customer report and the craftsman report are each kept with a log of their own. A refresh reads
+the mark (the newest load time logged so far), finds the facts changed since then directly or
+through their customer, craftsman or product, and recomputes every month of the parties they belong
+to from their full history, since medians and favourites cannot be patched from a delta. Rows of
+other parties are carried over unchanged; recomputed rows keep the id of the party-month they
+replace, and new party-months are numbered after the largest id.
 
 Order of writes: the new mart snapshot is published first and the log row appended last, so a
 refresh that stops in between is simply repeated: the rerun finds the same delta and reaches the
@@ -14,27 +15,62 @@ same mart and log. A refresh with an empty delta writes and logs nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martwright.functions.columns import timestamp_literal
-from martwright.operators.constraints import check_constraints
+from martwright.operators.constraints import broken_rule_counts, check_constraints, violating_rows
 from martwright.operators.keys import assign_keys, max_key
-from martwright.plans.report import customer_report
+from martwright.plans.report import CRAFTSMAN_ROLE, CUSTOMER_ROLE, craftsman_report, customer_report
 from martwright.plans.store import Store
-from martwright.plans.warehouse import Star, read_star
+from martwright.plans.warehouse import DIMENSIONS, Star, read_star
 from martwright.session import checkpoint_root
-from martwright.schemas import LOAD_LOG, MART, MART_COLUMNS, MART_KEY, MART_NULLABLE, REPORT_COLUMNS
+from martwright.schemas import CRAFTSMAN_MART, LOAD_LOG, MART, MART_NULLABLE
 
-MART_EPOCH = "mart_epoch"
-MART_TABLE = "customer_report_datamart"
-LOG_TABLE = "load_dates_customer_report_datamart"
 VIOLATIONS_TABLE = "violations"
 EMPTY_LOG_MARK = dt.datetime(1900, 1, 1)
+#: Tasks that share one party's facts until they are aggregated.
+SPREAD = 16
+
+
+@dataclass(frozen=True)
+class StoredReport:
+    """A monthly report kept in the store, with its own load log and row ids."""
+
+    name: str
+    table: str
+    log_table: str
+    party_id: str
+    schema: T.StructType
+    compute: Callable[..., DataFrame]
+
+    @property
+    def key(self) -> list[str]:
+        return [self.party_id, "report_period"]
+
+
+CUSTOMERS = StoredReport(
+    "mart",
+    "customer_report_datamart",
+    "load_dates_customer_report_datamart",
+    CUSTOMER_ROLE.party_id,
+    MART,
+    customer_report,
+)
+CRAFTSMEN = StoredReport(
+    "craftsman_mart",
+    "craftsman_report_datamart",
+    "load_dates_craftsman_report_datamart",
+    CRAFTSMAN_ROLE.party_id,
+    CRAFTSMAN_MART,
+    craftsman_report,
+)
 
 
 class MartViolation(Exception):
@@ -45,40 +81,39 @@ class MartViolation(Exception):
         self.violations = violations
 
 
-def _epoch(store: Store):
-    return store.latest(MART_EPOCH)
-
-
-def reset_mart(store: Store) -> None:
+def reset_mart(store: Store, report: StoredReport = CUSTOMERS) -> None:
     """Start an empty mart with an empty log, together; the next refresh sees every fact."""
-    snap = store.begin(MART_EPOCH)
-    snap.write(LOG_TABLE, store.spark.createDataFrame([], LOAD_LOG))
+    snap = store.begin(f"{report.name}_epoch")
+    snap.write(report.log_table, store.spark.createDataFrame([], LOAD_LOG))
     store.commit(snap)
 
 
-def _ensure_epoch(store: Store):
-    epoch = _epoch(store)
-    if epoch is None:
-        reset_mart(store)
-        epoch = _epoch(store)
-    return epoch
+def _epoch(store: Store, report: StoredReport):
+    kind = f"{report.name}_epoch"
+    if store.latest(kind) is None:
+        reset_mart(store, report)
+    return store.latest(kind)
 
 
-def _mart_kind(epoch) -> str:
-    return f"mart@{epoch.version}"
+def _mart_kind(epoch, report: StoredReport) -> str:
+    return f"{report.name}@{epoch.version}"
 
 
-def read_log(store: Store) -> DataFrame:
+def read_log(store: Store, report: StoredReport = CUSTOMERS) -> DataFrame:
     """The load log of the current mart; empty before the first refresh."""
-    epoch = _ensure_epoch(store)
-    return store.spark.read.schema(LOAD_LOG).parquet(f"{epoch.path}/{LOG_TABLE}")
+    return store.spark.read.schema(LOAD_LOG).parquet(f"{_epoch(store, report).path}/{report.log_table}")
 
 
-def read_mart(store: Store) -> DataFrame:
+def read_mart(store: Store, report: StoredReport = CUSTOMERS) -> DataFrame:
     """The latest complete mart snapshot; empty before the first refresh."""
-    epoch = _ensure_epoch(store)
-    mart = store.read(_mart_kind(epoch), MART_TABLE, MART)
-    return mart if mart is not None else store.spark.createDataFrame([], MART)
+    mart = store.read(_mart_kind(_epoch(store, report), report), report.table, report.schema)
+    return mart if mart is not None else store.spark.createDataFrame([], report.schema)
+
+
+def read_violations(store: Store, report: StoredReport = CUSTOMERS) -> DataFrame | None:
+    """The rows of the latest mart that break its rules, each with the rules it breaks."""
+    schema = T.StructType([*report.schema.fields, T.StructField("broken_rules", T.ArrayType(T.StringType()))])
+    return store.read(_mart_kind(_epoch(store, report), report), VIOLATIONS_TABLE, schema)
 
 
 def read_watermark(log: DataFrame) -> dt.datetime:
@@ -108,21 +143,19 @@ def order_delta(star: Star, mark: dt.datetime) -> DataFrame:
     )
 
 
-def touched_customers(star: Star, mark: dt.datetime) -> DataFrame:
-    """Distinct customers with at least one delta fact: all their months must be recomputed.
+def touched_parties(star: Star, mark: dt.datetime, party_id: str = CUSTOMERS.party_id) -> DataFrame:
+    """Distinct parties with at least one delta fact: all their months must be recomputed.
 
-    Each cause gives its own set of customers, reduced before any shuffle by customer, so one that
-    places a large share of all orders doesn't gather them in one task.
+    Each cause gives its own set of parties, reduced before any shuffle by party, so one that
+    holds a large share of all orders doesn't gather them in one task.
     """
     after = F.col("load_dttm") > timestamp_literal(mark)
     facts = star.f_order
-    ordered = facts.select("customer_id").distinct()
-    causes = [
-        facts.where(after).select("customer_id").distinct(),
-        facts.join(star.d_craftsman.where(after).select("craftsman_id"), "craftsman_id", "left_semi").select("customer_id").distinct(),
-        facts.join(star.d_product.where(after).select("product_id"), "product_id", "left_semi").select("customer_id").distinct(),
-        ordered.join(star.d_customer.where(after).select("customer_id"), "customer_id", "left_semi"),
-    ]
+    causes = [facts.where(after).select(party_id).distinct()]
+    for dim in DIMENSIONS:
+        changed = getattr(star, dim.table).where(after).select(dim.id_col)
+        orders = facts.select(party_id).distinct() if dim.id_col == party_id else facts
+        causes.append(orders.join(changed, dim.id_col, "left_semi").select(party_id).distinct())
     return reduce(DataFrame.unionByName, causes).distinct()
 
 
@@ -135,34 +168,43 @@ def processed_mark(star: Star, mark: dt.datetime) -> dt.datetime | None:
     return stamps.agg(F.max("load_dttm")).first()[0]
 
 
-def recompute_customers(star: Star, customers: DataFrame) -> DataFrame:
-    """Report rows of the given customers, from their full history."""
-    facts = star.f_order.join(customers.select("customer_id"), "customer_id", "left_semi")
-    return customer_report(star, facts=facts)
+def recompute_parties(star: Star, parties: DataFrame, report: StoredReport = CUSTOMERS) -> DataFrame:
+    """Report rows of the given parties, from their full history.
+
+    Facts are matched by party and a part of their order ids. A join by party alone would leave all
+    facts of a wholesale customer in one task, and the report's aggregates would follow it there.
+    """
+    part = F.pmod(F.xxhash64("order_id"), F.lit(SPREAD)).cast("int")
+    wanted = parties.select(report.party_id, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"))
+    facts = star.f_order.withColumn("_part", part).join(wanted, [report.party_id, "_part"], "left_semi")
+    return report.compute(star, facts=facts.drop("_part"))
 
 
-def apply_report(mart: DataFrame, rows: DataFrame, customers: DataFrame, current_max: int | None = None) -> DataFrame:
-    """Replace the mart rows of ``customers`` by ``rows``, keeping the id of each customer-month.
+def apply_report(
+    mart: DataFrame, rows: DataFrame, parties: DataFrame, current_max: int | None = None, report: StoredReport = CUSTOMERS
+) -> DataFrame:
+    """Replace the mart rows of ``parties`` by ``rows``, keeping the id of each party-month.
 
-    A customer-month never disappears (facts are never deleted and keep their customer and
+    A party-month never disappears (facts are never deleted and keep their parties and
     creation date), so the recomputed rows cover every replaced row.
     """
-    ids = mart.select("id", *MART_KEY)
-    matched = rows.join(ids, MART_KEY, "left")
-    kept = matched.where(F.col("id").isNotNull()).select(*MART_COLUMNS)
+    columns = report.schema.fieldNames()
+    matched = rows.join(mart.select("id", *report.key), report.key, "left")
+    kept = matched.where(F.col("id").isNotNull()).select(*columns)
     fresh = matched.where(F.col("id").isNull()).drop("id")
     start = max_key(mart, "id") if current_max is None else current_max
-    numbered = assign_keys(fresh, ["report_period", "customer_id"], start, "id").select(*MART_COLUMNS)
-    untouched = mart.join(customers.select("customer_id"), "customer_id", "left_anti").select(*MART_COLUMNS)
+    numbered = assign_keys(fresh, ["report_period", report.party_id], start, "id").select(*columns)
+    untouched = mart.join(parties.select(report.party_id), report.party_id, "left_anti").select(*columns)
     return untouched.unionByName(kept).unionByName(numbered)
 
 
-def check_mart_constraints(mart: DataFrame) -> DataFrame:
-    """The mart's declared rules: every column but the median filled, one row per customer and month."""
-    required = [c for c in REPORT_COLUMNS if c not in MART_NULLABLE]
-    if "id" in mart.columns:
-        required = ["id", *required]
-    return check_constraints(mart, required, MART_KEY)
+def _required(mart: DataFrame, report: StoredReport) -> list[str]:
+    return [c for c in report.schema.fieldNames() if c in mart.columns and c not in MART_NULLABLE]
+
+
+def check_mart_constraints(mart: DataFrame, report: StoredReport = CUSTOMERS) -> DataFrame:
+    """The mart's declared rules: every column but the median filled, one row per party and month."""
+    return check_constraints(mart, _required(mart, report), report.key)
 
 
 @dataclass
@@ -173,66 +215,62 @@ class RefreshResult:
     violations: list
 
 
-def refresh_mart_snapshot(store: Store, strict: bool = False) -> RefreshResult:
-    """Recompute touched customers and publish a new mart snapshot, without logging.
+def refresh_mart_snapshot(store: Store, strict: bool = False, report: StoredReport = CUSTOMERS) -> RefreshResult:
+    """Recompute touched parties and publish a new mart snapshot, without logging.
 
-    Returns the mark to log (None when the delta was empty and nothing was written). With
-    ``strict``, a mart that breaks its rules is not published and ``MartViolation`` is raised;
-    otherwise the violations are published beside the mart and returned.
+    Returns the mark to log (None when the delta was empty and nothing was written). The rows that
+    break the mart's rules are written beside it, and counted per rule in ``violations``. With
+    ``strict``, a mart that breaks its rules is not published and ``MartViolation`` is raised.
     """
-    spark = store.spark
-    checkpoint_root(spark)
-    epoch = _ensure_epoch(store)
+    checkpoint_root(store.spark)
+    epoch = _epoch(store, report)
     star = read_star(store)
-    mart = read_mart(store)
+    mart = read_mart(store, report)
     if star is None:
         return RefreshResult(mart, None, 0, [])
-    mark = read_watermark(read_log(store))
+    mark = read_watermark(read_log(store, report))
     # Both intermediates have short lineage; cached blocks lost with an executor are recomputed.
-    touched = touched_customers(star, mark).persist(StorageLevel.MEMORY_AND_DISK)
+    touched = touched_parties(star, mark, report.party_id).persist(StorageLevel.MEMORY_AND_DISK)
     n_touched = touched.count()
     if n_touched == 0:
         touched.unpersist()
         return RefreshResult(mart, None, 0, [])
     new_mark = processed_mark(star, mark)
 
-    recomputed = recompute_customers(star, touched).persist(StorageLevel.MEMORY_AND_DISK)
-    kind = _mart_kind(epoch)
+    recomputed = recompute_parties(star, touched, report).persist(StorageLevel.MEMORY_AND_DISK)
+    kind = _mart_kind(epoch, report)
     known_max = store.meta(kind).get("max_id", 0 if store.latest(kind) is None else None)
-    updated = apply_report(mart, recomputed, touched, known_max)
+    updated = apply_report(mart, recomputed, touched, known_max, report)
     snap = store.begin(kind)
-    written = snap.write(MART_TABLE, updated.select(*[F.col(c).cast(MART[c].dataType) for c in MART_COLUMNS]))
-    checked = check_mart_constraints(written)
-    violations = checked.collect()
-    if violations and strict:
-        raise MartViolation([tuple(v) for v in violations])
-    if violations:
-        snap.write(VIOLATIONS_TABLE, spark.createDataFrame(violations, checked.schema))
-    max_id = written.agg(F.max("id")).first()[0] or 0
-    store.commit(snap, new_mark, {"max_id": int(max_id)})
+    ids = Observation()
+    typed = updated.select(*[F.col(f.name).cast(f.dataType) for f in report.schema.fields])
+    written = snap.write(report.table, typed.observe(ids, F.max("id").alias("max_id")))
+    broken = snap.write(VIOLATIONS_TABLE, violating_rows(written, _required(written, report), report.key))
+    violations = [tuple(v) for v in broken_rule_counts(broken).collect()]
     recomputed.unpersist()
     touched.unpersist()
-    return RefreshResult(written, new_mark, n_touched, [tuple(v) for v in violations])
+    if violations and strict:
+        raise MartViolation(violations)
+    store.commit(snap, new_mark, {"max_id": ids.get["max_id"] or 0})
+    return RefreshResult(written, new_mark, n_touched, violations)
 
 
-def advance_watermark(store: Store, mark: dt.datetime) -> None:
+def advance_watermark(store: Store, mark: dt.datetime, report: StoredReport = CUSTOMERS) -> None:
     """Append the newest processed change time to the log, after the mart is published."""
-    epoch = _ensure_epoch(store)
-    log = read_log(store)
-    next_id = max_key(log, "id") + 1
+    next_id = max_key(read_log(store, report), "id") + 1
     row = store.spark.createDataFrame([(next_id, mark)], LOAD_LOG)
-    row.coalesce(1).write.mode("append").parquet(f"{epoch.path}/{LOG_TABLE}")
+    row.coalesce(1).write.mode("append").parquet(f"{_epoch(store, report).path}/{report.log_table}")
 
 
-def refresh_mart(store: Store, strict: bool = False) -> RefreshResult:
+def refresh_mart(store: Store, strict: bool = False, report: StoredReport = CUSTOMERS) -> RefreshResult:
     """One incremental refresh: publish the mart, then log the mark; no-op for an empty delta."""
-    result = refresh_mart_snapshot(store, strict)
+    result = refresh_mart_snapshot(store, strict, report)
     if result.mark is not None:
-        advance_watermark(store, result.mark)
+        advance_watermark(store, result.mark, report)
     return result
 
 
-def rebuild_mart(store: Store, strict: bool = False) -> RefreshResult:
+def rebuild_mart(store: Store, strict: bool = False, report: StoredReport = CUSTOMERS) -> RefreshResult:
     """Reset mart and log together, then one refresh over the whole warehouse."""
-    reset_mart(store)
-    return refresh_mart(store, strict)
+    reset_mart(store, report)
+    return refresh_mart(store, strict, report)

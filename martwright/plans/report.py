@@ -25,6 +25,7 @@ from martwright.operators.ranking import tied_top, top_per_group
 from martwright.plans.warehouse import Star
 from martwright.schemas import (
     CRAFTSMAN_KEY,
+    CRAFTSMAN_REPORT,
     CUSTOMER_KEY,
     MEDIAN_DAYS,
     MONEY,
@@ -176,29 +177,10 @@ def customer_report(star: Star, top_scope: str = "customer", facts: DataFrame |
     return cast_to_schema(party_report(star, CUSTOMER_ROLE, scope, facts), REPORT)
 
 
-CRAFTSMAN_REPORT_COLUMNS = [
-    "craftsman_id",
-    "craftsman_name",
-    "craftsman_address",
-    "craftsman_birthday",
-    "craftsman_email",
-    "craftsman_money",
-    "platform_money",
-    "count_order",
-    "avg_price_order",
-    "median_time_order_completed",
-    "top_product_category",
-    "top_customer",
-    *STATUS_COLUMNS.values(),
-    "count_order_not_done",
-    "report_period",
-]
-
-
-def craftsman_report(star: Star, top_scope: str = "craftsman") -> DataFrame:
+def craftsman_report(star: Star, top_scope: str = "craftsman", facts: DataFrame | None = None) -> DataFrame:
     """The same report keyed by craftsman: earnings, favourite category and favourite customer."""
     scope = "party" if top_scope == "craftsman" else top_scope
-    return party_report(star, CRAFTSMAN_ROLE, scope).select(*CRAFTSMAN_REPORT_COLUMNS)
+    return cast_to_schema(party_report(star, CRAFTSMAN_ROLE, scope, facts), CRAFTSMAN_REPORT)
 
 
 def monthly_metrics(star: Star) -> DataFrame:

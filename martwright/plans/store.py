@@ -15,7 +15,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 MANIFEST = T.StructType(
@@ -93,10 +93,12 @@ class Store:
         ``meta`` holds small facts about the snapshot (such as the largest surrogate key of each
         table) that later runs read without scanning the tables.
         """
+        known = self._manifest_rows()
         text = json.dumps(meta, sort_keys=True) if meta else None
-        row = (snap.kind, snap.version, snap.path, stamp, dt.datetime.now().replace(microsecond=0), text)
+        published = dt.datetime.now().replace(microsecond=0)
+        row = Row(kind=snap.kind, version=snap.version, path=snap.path, stamp=stamp, published_at=published, meta=text)
         self.spark.createDataFrame([row], MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
-        self._rows = None
+        known.append(row)
 
     def meta(self, kind: str) -> dict:
         """The ``meta`` of the latest snapshot of ``kind``; empty when there is none."""

@@ -193,9 +193,10 @@ def load_warehouse(
         written = snap.write(dim.table, merged.table.select(*WAREHOUSE_SCHEMAS[dim.table].fieldNames()))
         return dim.table, merged, written
 
-    # The three dimensions are independent: their jobs run concurrently and share the cluster.
+    # The three dimensions and the rejects are independent: their jobs run concurrently and share the cluster.
     dims: dict[str, DataFrame] = {}
-    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS) + 1) as pool:
+        rejected = pool.submit(snap.write, "rejects", reject_invalid_records(records).distinct())
         for table, merged, written in pool.map(merge_dimension, DIMENSIONS):
             max_ids[table] = merged.max_id
             dims[table] = written
@@ -216,11 +217,10 @@ def load_warehouse(
     max_ids["f_order"] = facts.max_id
     cached.append(facts._cached)
     f_order = snap.write("f_order", facts.table.select(*WAREHOUSE_SCHEMAS["f_order"].fieldNames()))
-    rejects = snap.write("rejects", reject_invalid_records(records).distinct())
     store.commit(snap, load_ts, {"max_ids": max_ids})
     for df in cached:
         df.unpersist()
-    return LoadResult(Star(f_order=f_order, **dims), rejects, snap.version, load_ts)
+    return LoadResult(Star(f_order=f_order, **dims), rejected.result(), snap.version, load_ts)
 
 
 def read_rejects(store: Store, version: int | None = None) -> DataFrame | None:

@@ -125,31 +125,39 @@ def _described(name: str, dtype: T.DataType, comment: str, nullable: bool = Fals
     return T.StructField(name, dtype, nullable, metadata={"comment": comment})
 
 
-# The customer report ("mart"): one row per customer and month. Only the median may be null.
-REPORT = T.StructType(
-    [
-        _described("customer_id", T.LongType(), "customer surrogate key"),
-        _described("customer_name", T.StringType(), "customer name"),
-        _described("customer_address", T.StringType(), "customer address"),
-        _described("customer_birthday", T.DateType(), "customer birthday"),
-        _described("customer_email", T.StringType(), "customer email"),
-        _described("customer_money", MONEY, "sum of prices of the month's orders, any status"),
-        _described("platform_money", T.LongType(), "10% of customer_money, rounded half away from zero"),
-        _described("count_order", T.LongType(), "orders created in the month"),
-        _described("avg_price_order", AVG_MONEY, "mean order price, rounded half away from zero"),
-        _described("median_time_order_completed", MEDIAN_DAYS, "median days from creation to completion", True),
-        _described("top_product_category", T.StringType(), "customer's most ordered category"),
-        _described("top_craftsman", T.LongType(), "key of the customer's most used craftsman"),
-        _described("count_order_created", T.LongType(), "orders in status created"),
-        _described("count_order_in_progress", T.LongType(), "orders in status in progress"),
-        _described("count_order_delivery", T.LongType(), "orders in status delivery"),
-        _described("count_order_done", T.LongType(), "orders in status done"),
-        _described("count_order_not_done", T.LongType(), "orders in any non-null status but done"),
-        _described("report_period", T.StringType(), "creation month, yyyy-MM"),
-    ]
-)
+def _monthly_report(party: str, partner: str) -> T.StructType:
+    """One row per ``party`` and month; ``partner`` is the other side of an order. Only the median may be null."""
+    return T.StructType(
+        [
+            _described(f"{party}_id", T.LongType(), f"{party} surrogate key"),
+            _described(f"{party}_name", T.StringType(), f"{party} name"),
+            _described(f"{party}_address", T.StringType(), f"{party} address"),
+            _described(f"{party}_birthday", T.DateType(), f"{party} birthday"),
+            _described(f"{party}_email", T.StringType(), f"{party} email"),
+            _described(f"{party}_money", MONEY, "sum of prices of the month's orders, any status"),
+            _described("platform_money", T.LongType(), f"10% of {party}_money, rounded half away from zero"),
+            _described("count_order", T.LongType(), "orders created in the month"),
+            _described("avg_price_order", AVG_MONEY, "mean order price, rounded half away from zero"),
+            _described("median_time_order_completed", MEDIAN_DAYS, "median days from creation to completion", True),
+            _described("top_product_category", T.StringType(), f"category of most of the {party}'s orders"),
+            _described(f"top_{partner}", T.LongType(), f"key of the {partner} in most of the {party}'s orders"),
+            _described("count_order_created", T.LongType(), "orders in status created"),
+            _described("count_order_in_progress", T.LongType(), "orders in status in progress"),
+            _described("count_order_delivery", T.LongType(), "orders in status delivery"),
+            _described("count_order_done", T.LongType(), "orders in status done"),
+            _described("count_order_not_done", T.LongType(), "orders in any non-null status but done"),
+            _described("report_period", T.StringType(), "creation month, yyyy-MM"),
+        ]
+    )
+
+
+REPORT = _monthly_report("customer", "craftsman")
+CRAFTSMAN_REPORT = _monthly_report("craftsman", "customer")
 REPORT_COLUMNS = REPORT.fieldNames()
-MART = T.StructType([_described("id", T.LongType(), "row identity")] + REPORT.fields)
+# The stored reports ("marts") give each row an identity.
+_ROW_ID = _described("id", T.LongType(), "row identity")
+MART = T.StructType([_ROW_ID, *REPORT.fields])
+CRAFTSMAN_MART = T.StructType([_ROW_ID, *CRAFTSMAN_REPORT.fields])
 MART_COLUMNS = MART.fieldNames()
 LOAD_LOG = T.StructType(
     [
