@@ -7,11 +7,10 @@ useless features at zero. A temperature fitted on other texts makes its probabil
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -68,11 +67,13 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit(counts: np.ndarray, labels: np.ndarray) -> Model:
-    """A model of the given texts' feature counts and languages."""
+def fit(features: Sequence[np.ndarray], counts: Sequence[np.ndarray], labels: np.ndarray) -> Model:
+    """A model of the given texts: the features that each has, how often it has them, and its language."""
     languages, y = np.unique(labels, return_inverse=True)
-    seen = (counts > 0).sum(axis=0)
-    idf = np.log((1 + len(counts)) / (1 + seen)).astype(np.float32) + 1
+    seen = np.zeros(FEATURES, np.int64)
+    for at in features:
+        seen[at] += 1
+    idf = np.log((1 + len(y)) / (1 + seen)).astype(np.float32) + 1
     held = np.arange(len(y)) % 5 == 4
     z, n = np.zeros((2, FEATURES + 1, len(languages)))
 
@@ -83,8 +84,8 @@ def fit(counts: np.ndarray, labels: np.ndarray) -> Model:
     random = np.random.default_rng(0)
     for _ in range(EPOCHS):
         for i in random.permutation(np.flatnonzero(~held)):
-            at = np.append(np.flatnonzero(counts[i]), FEATURES)
-            x = np.append(_tfidf(counts[i], idf)[at[:-1]], 1.0)
+            at = np.append(features[i], FEATURES)
+            x = np.append(_tfidf(counts[i], idf[features[i]]), 1.0)
             weights = leader(at)
             error = _softmax(x @ weights)
             error[y[i]] -= 1
@@ -95,7 +96,7 @@ def fit(counts: np.ndarray, labels: np.ndarray) -> Model:
     weights = leader(np.arange(FEATURES + 1))
     temperature = 1.0
     if held.any():
-        scores = _tfidf(counts[held], idf) @ weights[:-1] + weights[-1]
+        scores = np.stack([_tfidf(counts[i], idf[features[i]]) @ weights[features[i]] + weights[-1] for i in np.flatnonzero(held)])
         own = np.arange(len(scores)), y[held]
         temperature = min(np.geomspace(0.05, 20, 61), key=lambda t: -np.log(_softmax(scores / t)[own] + 1e-12).mean())
     return Model([str(x) for x in languages], idf, weights[:-1].astype(np.float32), weights[-1], float(temperature))
@@ -103,22 +104,29 @@ def fit(counts: np.ndarray, labels: np.ndarray) -> Model:
 
 def _featurised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(lang, c) for text, lang in zip(*(c.to_pylist() for c in batch.columns)) if (c := ngram_counts(text)) is not None]
-        at = [np.flatnonzero(c).astype(np.int32) for _, c in found]
-        columns = [pa.array([x for x, _ in found], pa.string()), pa.array(at, pa.list_(pa.int32())), pa.array([c[a] for (_, c), a in zip(found, at)], pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "at", "n"])
+        found = [(i, lang, c) for i, text, lang in zip(*(c.to_pylist() for c in batch.columns)) if (c := ngram_counts(text)) is not None]
+        at = [np.flatnonzero(c).astype(np.int32) for *_, c in found]
+        columns = [
+            pa.array([i for i, *_ in found], pa.int64()),
+            pa.array([lang for _, lang, _ in found], pa.string()),
+            pa.array(at, pa.list_(pa.int32())),
+            pa.array([c[a].astype(np.int32) for (*_, c), a in zip(found, at)], pa.list_(pa.int32())),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "at", "n"])
 
 
 def train(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Model | None:
     """A model of at most ``documents`` random rows with text and ``lang``; None if there are no such rows."""
-    labelled = docs.where("text is not null and lang is not null").orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "lang").limit(documents)
-    rows = labelled.mapInArrow(_featurised, "lang string, at array<int>, n array<long>").toPandas()
-    if rows.empty:
+    labelled = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    drawn = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    # The ids are at most ``documents``, so they can be broadcast; texts stay where they are read.
+    chosen = labelled.join(F.broadcast(drawn), "doc_id", "left_semi")
+    found = chosen.mapInArrow(_featurised, "doc_id long, lang string, at array<int>, n array<int>").toArrow()
+    if not found.num_rows:
         return None
-    counts = np.zeros((len(rows), FEATURES), np.float32)
-    for i, (at, n) in enumerate(zip(rows["at"], rows["n"])):
-        counts[i, at] = n
-    return fit(counts, rows["lang"].to_numpy(str))
+    rows = found.sort_by([("doc_id", "ascending"), ("lang", "ascending")])
+    features, counts = ([x.values.to_numpy() for x in rows[c]] for c in ("at", "n"))
+    return fit(features, counts, np.array(rows["lang"].to_pylist()))
 
 
 def predict(docs: DataFrame, model: Model | None) -> DataFrame:
