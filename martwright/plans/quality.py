@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import KNOWN_STATUSES
 from martwright.plans.store import Store
 from martwright.plans.warehouse import Star, facts_with_natural_keys, is_valid, reject_invalid_records, valid_records
-from martwright.schemas import CRAFTSMAN_KEY, CUSTOMER_KEY, FACT_NATURAL_KEY
+from martwright.schemas import CRAFTSMAN_KEY, CUSTOMER_KEY, FACT_NATURAL_KEY, RECORD_COLUMNS
 from martwright.sources.assemble import tagged_sources, union_all_sources, union_sources
 from martwright.sources.tables import SourceTables
 
+SOURCES = ("wide", "catalog", "normalized", "external")
 ORPHAN_COLUMNS = ["order_id", "updated_at", "craftsman_id", "product_id", "customer_id"]
 
 
@@ -91,18 +92,19 @@ def source_quality_profile(src: SourceTables) -> DataFrame:
 
 
 def cross_source_duplicates(src: SourceTables) -> DataFrame:
-    """Fact keys reached by more than one (source, order id) among valid assembled rows."""
-    tagged = valid_records(tagged_sources(src))
-    pairs = tagged.select(*FACT_NATURAL_KEY, "source", "order_id").distinct()
-    per_key = pairs.groupBy(*FACT_NATURAL_KEY).agg(
-        F.count(F.lit(1)).alias("_pairs"),
-        F.countDistinct("source").alias("n_sources"),
+    """Fact keys reached by more than one (source, order id) among valid assembled rows.
+
+    Equal records collapse first, with one bit for each source that has them, so every source is read once.
+    """
+    source = F.coalesce(*[F.when(F.col("source") == name, F.lit(1 << i)) for i, name in enumerate(SOURCES)])
+    records = valid_records(tagged_sources(src)).groupBy(*RECORD_COLUMNS).agg(F.bit_or(source).alias("_sources"))
+    per_key = records.groupBy(*FACT_NATURAL_KEY).agg(
+        F.bit_count(F.bit_or("_sources")).cast("long").alias("n_sources"),
         F.countDistinct("order_id").alias("n_order_ids"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.max(F.col("order_id").isNull().cast("int")).alias("_no_id"),
     )
-    records = valid_records(union_sources(src)).groupBy(*FACT_NATURAL_KEY).agg(F.count(F.lit(1)).alias("n_records"))
-    return per_key.where(F.col("_pairs") > 1).join(records, FACT_NATURAL_KEY).select(
-        *FACT_NATURAL_KEY, "n_sources", "n_order_ids", "n_records"
-    )
+    return per_key.where((F.col("n_sources") > 1) | (F.col("n_order_ids") + F.col("_no_id") > 1)).drop("_no_id")
 
 
 def status_anomalies(star: Star) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every job that reads "the warehouse" loads the eight tables under ``source_dir`` with the load
 job into a snapshot store under the session's shared work folder. The loaded warehouse is reused
-by later jobs of the same session over the same folder, as a team would load once and then run
-its reports; ``forget_loaded`` drops that memo.
+by later jobs of the same session while the folder holds the same files, as a team would load once
+and then run its reports.
 """
 
 from __future__ import annotations
@@ -38,28 +38,26 @@ class Loaded:
     star: Star
 
 
-_LOADED: dict[tuple[str, str], str] = {}
+_LOADED: dict[tuple[str, str], tuple[frozenset[str], str]] = {}
 
 
 def loaded_warehouse(spark: SparkSession, source_dir: str) -> Loaded:
-    """The warehouse loaded from ``source_dir`` once per session, read back from its snapshot."""
+    """The warehouse loaded from ``source_dir``, read back from its snapshot while the source files are the same."""
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
-    root = _LOADED.get(key)
-    if root is not None:
+    sources = scan_sources(spark, source_dir)
+    files = frozenset(file for table in sources.as_dict().values() for file in table.inputFiles())
+    known, root = _LOADED.get(key, (None, None))
+    if known == files:
         store = Store(spark, root)
         star = read_star(store)
         if star is not None:
             return Loaded(store, star)
     store = Store(spark, new_work_dir(spark, "warehouse"))
-    result = load_warehouse(store, scan_sources(spark, source_dir), _now())
-    _LOADED[key] = store.root
+    result = load_warehouse(store, sources, _now())
+    _LOADED[key] = (files, store.root)
     return Loaded(store, result.star)
 
 
-def forget_loaded() -> None:
-    _LOADED.clear()
-
-
 def star_of(spark: SparkSession, source_dir: str) -> Star:
     return loaded_warehouse(spark, source_dir).star
 

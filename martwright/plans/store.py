@@ -115,3 +115,8 @@ class Store:
         if row is None:
             return None
         return self.spark.read.schema(schema).parquet(f"{row.path}/{name}")
+
+    def read_all(self, kind: str, name: str, schema: T.StructType) -> DataFrame:
+        """A table's rows from every committed snapshot of ``kind`` together."""
+        paths = [f"{r.path}/{name}" for r in self._manifest_rows() if r.kind == kind]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
