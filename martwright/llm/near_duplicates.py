@@ -4,6 +4,9 @@ Every document gets several signatures, each a sequence of min-hash values. Sort
 of them puts documents with the longest common signature prefix side by side. Neighbours that
 share at least ``MIN_DEPTH`` values become candidates: in a dense region of the order they agree on many
 values, in a sparse one on few. Each candidate pair is then confirmed on the full shingle sets.
+
+Neighbours don't cover a run of documents with a common prefix that is longer than the window. Where such a run
+isn't one group yet, all its documents of different groups are compared on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -26,8 +29,12 @@ MIN_SIMILARITY_PERCENT = 75
 #: Number of sorted orders, and of min-hash values in each signature. At similarity 0.75, two documents
 #: share a prefix of three values in at least one order with probability 0.99998.
 ORDERS, DEPTH, MIN_DEPTH = 20, 6, 3
-#: Each document is compared with so many following ones in each order.
+#: Each document is first compared with so many following ones in each order.
 NEIGHBOURS = 4
+#: Long runs are compared in blocks of about so many documents, and of so many shingles.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1 << 19
+#: Shingles that are counted at a time.
+_COLUMNS = 4096
 
 _FACTORS = mix(np.arange(ORDERS * DEPTH, dtype=np.uint64), 0x2545F4914F6CDD1D) | np.uint64(1)
 
@@ -125,10 +132,14 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     return found.where("a is not null").select("a", "b").unionByName(across).distinct()
 
 
+def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The full shingle sets of the wanted documents, and of few others."""
+    return stored(likely_rows(docs.select("doc_id", "text"), wanted).mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingles")
+
+
 def confirmed_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(likely_rows(docs.select("doc_id", "text"), wanted).mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingles")
+    sets = _shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -137,6 +148,78 @@ def confirmed_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.select("a", "b", "x", "y", shared.alias("shared")).where(100 * F.col("shared") >= MIN_SIMILARITY_PERCENT * total).select("a", "b")
 
 
+def _similar(left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the similar pairs between two lists of shingle sets."""
+    sizes = [np.array([len(s) for s in sets]) for sets in (left, right)]
+    flat = [np.concatenate(sets) for sets in (left, right)]
+    common = np.intersect1d(*flat)
+    cells = []
+    for own, size in zip(flat, sizes):
+        row = np.repeat(np.arange(len(size)), size)
+        column = np.searchsorted(common, own)
+        known = column < len(common)
+        known[known] = common[column[known]] == own[known]
+        order = np.argsort(column[known], kind="stable")
+        cells.append((row[known][order], column[known][order]))
+    shared = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(common), _COLUMNS):
+        parts = []
+        for (row, column), size in zip(cells, sizes):
+            a, b = np.searchsorted(column, [start, start + _COLUMNS])
+            part = np.zeros((len(size), min(_COLUMNS, len(common) - start)), np.float32)
+            part[row[a:b], column[a:b] - start] = 1
+            parts.append(part)
+        shared += (parts[0] @ parts[1].T).astype(np.int64)
+    return np.nonzero(100 * shared >= MIN_SIMILARITY_PERCENT * (sizes[0][:, None] + sizes[1][None, :] - shared))
+
+
+def _block_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between the groups of similar documents in two blocks of a run, or within one block."""
+    one = rows["low"].iloc[0] == rows["high"].iloc[0]
+    left = rows if one else rows[rows["block"] == rows["low"]]
+    right = rows if one else rows[rows["block"] == rows["high"]]
+    # Members of the largest group needn't be compared with each other.
+    largest = rows["component"].mode().iloc[0]
+    inside, others = left["component"] == largest, right["component"] != largest
+    found = [np.zeros((0, 2), np.int64)]
+    for x, y in ((left[~inside], right), (left[inside], right[others])):
+        if len(x) and len(y):
+            a, b = _similar(x["shingles"].tolist(), y["shingles"].tolist())
+            found.append(np.unique(np.stack((x["component"].to_numpy()[a], y["component"].to_numpy()[b]), axis=1), axis=0))
+    links = np.concatenate(found)
+    links = links[links[:, 0] != links[:, 1]]
+    return pd.DataFrame({"a": links.max(axis=1), "b": links.min(axis=1)}).drop_duplicates()
+
+
+def links_in_long_runs(signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between groups that only a full comparison of long runs finds.
+
+    ``signed`` has doc_id, n_shingles, signature and the ``component`` known so far. A run holds the documents with
+    the same first ``MIN_DEPTH`` values in one order. Its documents are dealt to blocks, and each pair of blocks is a
+    task of its own, so no task grows with the run.
+    """
+    prefixes = F.transform(
+        F.sequence(F.lit(0), F.lit(ORDERS - 1)),
+        lambda t: F.struct(t.alias("tree"), F.col("signature").substr(t * (2 * DEPTH) + 1, F.lit(2 * MIN_DEPTH)).alias("prefix")),
+    )
+    members = signed.select("doc_id", "n_shingles", "component", F.explode(prefixes).alias("run")).select("run.*", "doc_id", "n_shingles", "component")
+    runs = (
+        members.groupBy("tree", "prefix")
+        .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"), F.min("component").alias("first"), F.max("component").alias("last"))
+        .where((F.col("n") > NEIGHBOURS + 1) & (F.col("first") != F.col("last")))
+        .select("tree", "prefix", F.ceil(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.col("total") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    )
+    members = stored(members.join(runs, ["tree", "prefix"]).drop("n_shingles"), "long-runs")
+    sets = _shingle_sets(docs, members.select("doc_id").distinct())
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    dealt = (
+        members.withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("tree", "prefix", "doc_id", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    return dealt.join(sets, "doc_id").groupBy("tree", "prefix", "low", "high").applyInPandas(_block_links, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: its number of shingles, its group and whether it stays.
 
@@ -151,6 +234,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     firsts = stored(firsts, "distinct-sets")
     pairs = stored(candidate_pairs(firsts.select(F.col("first").alias("doc_id"), "signature")), "candidates")
     groups = connected_components(confirmed_pairs(pairs, docs))
+    known = firsts.join(groups, firsts["first"] == groups["node"], "left").select(
+        F.col("first").alias("doc_id"), "n_shingles", "signature", F.coalesce("component", "first").alias("component")
+    )
+    more = stored(links_in_long_runs(known, docs), "long-run-links")
+    if not more.isEmpty():
+        groups = connected_components(groups.select("node", "component").unionByName(more.select(F.col("a").alias("node"), F.col("b").alias("component"))))
     grouped = firsts.join(groups, firsts["first"] == groups["node"], "left").select(*same_set, F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc_id")
     return signed.join(grouped, same_set, "left").select(

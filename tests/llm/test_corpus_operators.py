@@ -69,6 +69,21 @@ def test_near_duplicates_match_full_comparison(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_separately_edited_copies_join_their_original(spark, monkeypatch):
+    rng = random.Random(5)
+    original = words(rng, 304)
+    texts = [" ".join(original)]
+    for _ in range(600):
+        copy = list(original)
+        for i in rng.sample(range(4, 300, 5), 7):  # each changes five shingles of 300
+            copy[i] = words(rng, 1)[0] + "x"
+        texts.append(" ".join(copy))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for size in (near_duplicates.BLOCK_DOCUMENTS, 100):
+        monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", size)
+        assert {r.component_id for r in near_duplicates.near_duplicate_groups(table).collect()} == {0}
+
+
 def test_repeated_passages_match_full_comparison(docs, rows, monkeypatch):
     data = {r[0]: (r[1] or "").encode() for r in rows}
     size = repeated_passages.LENGTH
