@@ -58,6 +58,21 @@ def test_quality_counts_and_boilerplate(spark, docs, rows):
     assert all(notice not in t for t in kept.values()) and kept[100] == copies[0][1]
 
 
+def test_boilerplate_is_counted_by_documents_with_their_own_text(spark):
+    rng = random.Random(2)
+    notice = [" ".join(words(rng, 16)) for _ in range(10)]
+    pages = [(i, "\n".join([*notice, " ".join(words(rng, 40))]), "en", "a", 0) for i in range(100)]
+    page = [words(rng, 16) for _ in range(40)]
+    copies = []
+    for i in range(100):
+        copy = [list(line) for line in page]
+        copy[i % 40][i % 16] = f"edit{words(rng, 1)[0]}"
+        copies.append((1000 + i, "\n".join(map(" ".join, copy)), "en", "b", 0))
+    found = {r.doc_id: r for r in quality.judge_documents(spark.createDataFrame(pages + copies, DOCUMENT)).collect()}
+    assert all(found[i].removed_chars == sum(map(len, notice)) and not found[i].kept for i in range(100))
+    assert all(found[1000 + i].removed_chars == 0 and found[1000 + i].kept for i in range(100))
+
+
 def test_near_duplicates_match_full_comparison(docs, rows):
     def shingles(text: str | None) -> set:
         own = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
