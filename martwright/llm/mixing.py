@@ -121,8 +121,9 @@ def select_mixture(
 
 
 def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
-    """The selected documents in the columns of ``docs``, each at most once."""
-    return docs.join(select_mixture(docs, max_epochs=1, **options).select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The selected documents in the columns of ``docs``, each once for every epoch that selected it."""
+    chosen = select_mixture(docs, **options).select(F.col("doc_id").alias("_doc_id"))
+    return docs.join(chosen, docs["doc_id"] == chosen["_doc_id"]).select(*[docs[c] for c in docs.columns])
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -148,6 +148,15 @@ def test_mixture_takes_each_document_once_per_epoch(docs, rows):
     assert mixing.select_mixture(docs.limit(0)).count() == 0
 
 
+def test_repeats_of_a_mixture_are_returned_and_packed(docs):
+    chosen = Counter(r.doc_id for r in mixing.select_mixture(docs, budget_share=1.5).collect())
+    mixed = mixing.mixed_documents(docs, budget_share=1.5)
+    assert Counter(r.doc_id for r in mixed.collect()) == chosen and max(chosen.values()) == 2
+    placed = packing.packed_documents(mixed).collect()
+    assert Counter(r.doc_id for r in placed if r.start == 0) == chosen
+    assert len({(r.sequence_id, r.offset) for r in placed}) == len(placed)
+
+
 def test_surrogates_keep_identity_and_leave_clean_texts(spark, docs, rows):
     texts = [
         "Write to Ann.7@Mail.example.com or ann.7@mail.example.com, not to bob.7@mail.example.com.",
