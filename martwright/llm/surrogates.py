@@ -27,6 +27,9 @@ SYLLABLES = {
     "cyrillic": "ба де фи го ху ка ле ми но пу ра се ти во ва зен".split(),
 }
 
+#: Draws of a surrogate before it gets longer with each further one.
+SAME_LENGTH_ATTEMPTS = 3
+
 _ANY_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _SURNAME = r"\p{Lu}\p{Ll}{1,30}+(?![\p{L}\p{N}@])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -38,7 +41,7 @@ PATTERNS = {
     r"|(?:\+[0-9]{1,3}[ .-]?|1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\p{L}\p{N}])"
     r"|[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\p{L}\p{N}]))",
     "digest": r"[0-9a-fA-F]{32,128}+(?![\p{L}\p{N}])",
-    "secret": r"(?<=[=: \"'])(?<=(?i:token|secret|password|passwd|api_key|apikey) {0,2}[=:] {0,2}[\"']?)[\p{L}\p{N}_/+-]{8,256}+",
+    "secret": r"(?<=[=: \"'])(?<=(?i:token|secret|password|passwd|api_key|apikey) {0,2}[=:] {0,2}[\"']?)(?=[_/+-]*+[\p{L}\p{N}])[\p{L}\p{N}_/+-]{8,256}+",
     "name": rf"(?=\p{{Lu}}\p{{Ll}})(?:(?:{_ANY_GIVEN})(?= {_SURNAME})"
     rf"|(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)}|{_ANY_GIVEN})\.? ){_SURNAME})",
 }
@@ -64,7 +67,10 @@ def _identity(found: Column, kind: Column) -> Column:
 
 
 def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
-    """The keyed surrogate of an entity in its normal form; another attempt gives another one."""
+    """The keyed surrogate of an entity in its normal form; another attempt gives another one.
+
+    Later attempts give longer ones, so there is a free one for every entity.
+    """
     digest = F.sha2(F.concat_ws("\u0001", F.lit(key), kind, identity, attempt.cast("string")), 256)
 
     def nibble(i: Column) -> Column:
@@ -77,6 +83,10 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Col
     def spelled(symbols: str | list[str], first: int, n: int) -> Column:
         return F.concat(*[drawn(symbols, F.lit(i)) for i in range(first, first + n)])
 
+    def longer(symbols: str | list[str]) -> Column:
+        extra = attempt - (SAME_LENGTH_ATTEMPTS - 1)
+        return F.when(extra > 0, F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(extra, F.lit(1))), lambda i: drawn(symbols, i + 7)), "")).otherwise("")
+
     letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
     each = F.sequence(F.lit(0), F.length(identity) - 1)
     # Numbers keep their length, and phone numbers their country code; secrets keep letters and digits in place.
@@ -102,11 +112,12 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Col
     )
     return (
         F.when(kind == "email", F.concat(spelled(letters, 0, 9), F.lit("."), spelled(digits, 9, 4), F.lit("@mail.example.org")))
+        .when((kind == "ip") & (attempt >= SAME_LENGTH_ATTEMPTS), F.concat_ws(":", F.lit("2001:db8"), *[F.substring(digest, 4 * i + 1, 4) for i in range(6)]))
         .when(kind == "ip", F.concat_ws(".", *octet))
-        .when(kind == "number", number)
-        .when(kind == "secret", F.array_join(symbols, ""))
-        .when(kind == "surname latin", F.initcap(spelled(SYLLABLES["latin"], 0, 5)))
-        .when(kind == "surname cyrillic", F.initcap(spelled(SYLLABLES["cyrillic"], 0, 5)))
+        .when(kind == "number", F.concat(number, longer(digits)))
+        .when(kind == "secret", F.concat(F.array_join(symbols, ""), longer(letters)))
+        .when(kind == "surname latin", F.initcap(F.concat(spelled(SYLLABLES["latin"], 0, 5), longer(SYLLABLES["latin"]))))
+        .when(kind == "surname cyrillic", F.initcap(F.concat(spelled(SYLLABLES["cyrillic"], 0, 5), longer(SYLLABLES["cyrillic"]))))
         .otherwise(given)
     )
 
@@ -137,7 +148,7 @@ def _in_format(found: Column, kind: Column, surrogate: Column) -> Column:
         digit = c.rlike("[0-9]")
         return F.struct(F.concat(a["text"], F.when(digit, F.substring(surrogate, a["next"], F.lit(1))).otherwise(c)).alias("text"), (a["next"] + digit.cast("int")).alias("next"))
 
-    number = F.aggregate(F.split(found, ""), start, add, lambda a: a["text"])
+    number = F.aggregate(F.split(found, ""), start, add, lambda a: F.concat(a["text"], F.substring(surrogate, a["next"], F.length(surrogate))))
     capitals = kind.isin("email", "secret") & (F.upper(found) == found) & (F.lower(found) != found)
     return F.when(kind == "number", number).when(capitals, F.upper(surrogate)).otherwise(surrogate)
 

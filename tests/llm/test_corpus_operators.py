@@ -157,6 +157,15 @@ def test_repeats_of_a_mixture_are_returned_and_packed(docs):
     assert len({(r.sequence_id, r.offset) for r in placed}) == len(placed)
 
 
+def test_every_entity_gets_a_surrogate(spark, monkeypatch):
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["ba"])
+    # Invented secrets and surnames; there is only one surname of the usual length.
+    texts = ["password: ________", "secret: --------", "password: _______1", "Mr Weber, Mr Krause and Mr Moreau"]
+    found = {r.doc_id: r for r in surrogates.replace_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()}
+    assert [found[i].text for i in (0, 1)] == texts[:2] and found[2].text != texts[2]
+    assert len(set(re.findall(r"Mr (\w+)", found[3].text))) == 3
+
+
 def test_surrogates_keep_identity_and_leave_clean_texts(spark, docs, rows):
     texts = [
         "Write to Ann.7@Mail.example.com or ann.7@mail.example.com, not to bob.7@mail.example.com.",
