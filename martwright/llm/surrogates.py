@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from martwright.llm.given_names import latin_names
 from martwright.llm.storage import read_table, stored
 
 #: Given names by gender and script. A name is replaced by another one of its own list.
 GIVEN_NAMES = {
-    "female latin": "Anna Maria Emma Laura Julia Sarah Claire Sofia Elena Marie Lucia Carmen Sophie Alice Helen Nina".split(),
-    "male latin": "John David Thomas Michael Peter Paul Lucas Daniel Carlos Pierre Hans Louis James Robert Miguel Martin".split(),
+    **dict(zip(("female latin", "male latin"), latin_names())),
     "female cyrillic": "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана".split(),
     "male cyrillic": "Иван Сергей Андрей Алексей Дмитрий Николай Михаил Павел".split(),
 }
@@ -30,8 +30,17 @@ SYLLABLES = {
 #: Draws of a surrogate before it gets longer with each further one.
 SAME_LENGTH_ATTEMPTS = 3
 
-_ANY_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+
+def _one_of(words: list[str]) -> str:
+    """A pattern for any of the words that looks only at those with the right first letter."""
+    return "|".join(f"{first}(?:{'|'.join(w[1:] for w in words if w[0] == first)})" for first in dict.fromkeys(w[0] for w in words))
+
+
+_ANY_GIVEN = _one_of([name for names in GIVEN_NAMES.values() for name in names])
+_ANNOUNCING = _one_of([*TITLES, *(name for names in GIVEN_NAMES.values() for name in names)])
 _SURNAME = r"\p{Lu}\p{Ll}{1,30}+(?![\p{L}\p{N}@])"
+#: The country code at the start of an international number, or the zero of a national one.
+COUNTRY_CODE = "^(?:00|0|1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: Patterns by the characters that an entity can start with; each starts after something other than a letter or digit.
 PATTERNS = {
@@ -39,11 +48,17 @@ PATTERNS = {
     "number": r"(?=[0-9+(])(?:"
     rf"(?<!\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[\p{{L}}\p{{N}}])"
     r"|(?:\+[0-9]{1,3}[ .-]?|1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\p{L}\p{N}])"
+    # International numbers have 8 to 15 digits, national ones with a leading zero 9 to 12, in any grouping; dates aren't numbers.
+    r"|(?:\+|00)[1-9](?:[ .()/-]{0,2}[0-9]){7,14}(?![\p{L}\p{N}])"
+    r"|(?![0-9]{2}[./-][0-9]{2}[./-](?:19|20)[0-9]{2}(?![0-9]))\(?0[1-9](?:[ .()/-]{0,2}[0-9]){7,10}(?![\p{L}\p{N}])"
+    # Spanish numbers have nine digits and no leading zero.
+    r"|[6-9][0-9]{2}(?:(?:[ -][0-9]{3}){2}|(?:[ -][0-9]{2}){3}|[0-9]{6})(?![\p{L}\p{N}])"
+    r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}(?![\p{L}\p{N}])"
     r"|[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\p{L}\p{N}]))",
     "digest": r"[0-9a-fA-F]{32,128}+(?![\p{L}\p{N}])",
     "secret": r"(?<=[=: \"'])(?<=(?i:token|secret|password|passwd|api_key|apikey) {0,2}[=:] {0,2}[\"']?)(?=[_/+-]*+[\p{L}\p{N}])[\p{L}\p{N}_/+-]{8,256}+",
     "name": rf"(?=\p{{Lu}}\p{{Ll}})(?:(?:{_ANY_GIVEN})(?= {_SURNAME})"
-    rf"|(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)}|{_ANY_GIVEN})\.? ){_SURNAME})",
+    rf"|(?<=(?<!\p{{L}})(?:{_ANNOUNCING})\.? ){_SURNAME})",
 }
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
 
@@ -53,7 +68,7 @@ def _kind(found: Column) -> Column:
     return F.coalesce(
         F.when(found.contains("@"), F.lit("email")),
         F.when(found.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), F.lit("ip")),
-        F.when(found.rlike(r"^[+(0-9][0-9 ().-]+$"), F.lit("number")),
+        F.when(found.rlike(r"^[+(0-9][0-9 ()./-]+$"), F.lit("number")),
         *given,
         F.when(found.rlike(r"^\p{Lu}\p{Ll}+$") & found.rlike(r"\p{IsCyrillic}"), F.lit("surname cyrillic")),
         F.when(found.rlike(r"^\p{Lu}\p{Ll}+$"), F.lit("surname latin")),
@@ -90,7 +105,8 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Col
     letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
     each = F.sequence(F.lit(0), F.length(identity) - 1)
     # Numbers keep their length, and phone numbers their country code; secrets keep letters and digits in place.
-    code = F.when(F.length(identity).isin(11, 12), F.length(identity) - 10).otherwise(0)
+    code = F.when(F.length(identity) < 14, F.length(F.regexp_extract(identity, COUNTRY_CODE, 0))).otherwise(0)
+    code = F.when((F.length(identity) > 10) | identity.startswith("0"), code).otherwise(0)
     number = F.array_join(F.transform(each, lambda i: F.when(i < code, F.substring(identity, i + 1, F.lit(1))).otherwise(drawn(digits, i))), "")
     symbols = F.transform(
         F.split(identity, ""),

@@ -157,6 +157,25 @@ def test_repeats_of_a_mixture_are_returned_and_packed(docs):
     assert len({(r.sequence_id, r.offset) for r in placed}) == len(placed)
 
 
+#: Invented persons, phone and card numbers in the languages of the corpus.
+PRIVATE = {
+    "en": ["Jennifer Smith", "+44 20 7946 0958", "3782 822463 10005"],
+    "de": ["Jürgen Krause", "+49 30 1234567", "+491701234567", "030/1234567"],
+    "fr": ["Françoise Moreau", "+33 1 23 45 67 89", "06 12 34 56 78"],
+    "es": ["Álvaro Romero", "+34 612 345 678", "612 345 678"],
+}
+
+
+@pytest.mark.parametrize("lang", PRIVATE)
+def test_private_data_of_each_language_is_found(spark, lang):
+    texts = [f"x: {found}, on 01.02.2024 12:30." for found in PRIVATE[lang]]
+    rows = surrogates.replace_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()
+    for r in rows:
+        own = PRIVATE[lang][r.doc_id]
+        assert r.n_replaced == (2 if own[0].isalpha() else 1) and not set(own.split() if own[0].isalpha() else [own]) & set(re.split("[ ,]", r.text) + [r.text[3 : 3 + len(own)]])
+        assert r.text.endswith(", on 01.02.2024 12:30.") and re.sub("[0-9]", "0", r.text[3:]).startswith(re.sub("[0-9]", "0", own) if not own[0].isalpha() else "")
+
+
 def test_every_entity_gets_a_surrogate(spark, monkeypatch):
     monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["ba"])
     # Invented secrets and surnames; there is only one surname of the usual length.
