@@ -164,25 +164,40 @@ def _similar_in_tiles(vectors: DataFrame, size: int, count: int) -> DataFrame:
     return dealt.groupBy("pair").applyInPandas(compare, "vec_id long, links long, other long")
 
 
+def _similar_in_length(rows: pd.DataFrame) -> pd.DataFrame:
+    """What ``_similar_in_tiles`` returns, for the few vectors of one length."""
+    ids, copies, x = rows["vec_id"].to_numpy(), rows["copies"].to_numpy(), _unit(_matrix(rows["embedding"]))
+    links, joined = np.zeros(len(ids), np.int64), []
+    for i in range(0, len(x), _ROWS):
+        a, b = np.nonzero(x[i : i + _ROWS] @ x.T >= MIN_COSINE)
+        a, b = a[a + i != b] + i, b[a + i != b]
+        np.add.at(links, a, copies[b])
+        joined.append(_spanning_links(ids[a], ids[b]))
+    a, b = _spanning_links(*(np.concatenate(part) for part in zip(*joined)))
+    found = pd.DataFrame({"vec_id": ids[links > 0], "links": links[links > 0]})
+    return pd.concat([found, pd.DataFrame({"vec_id": a, "other": b})]).reindex(columns=["vec_id", "links", "other"])
+
+
 def vector_groups(vectors: DataFrame) -> DataFrame:
     """One row per vector: the number of similar others, its group, and whether it stays.
 
     Needs ``vec_id`` (unique) and ``embedding``. ``component_id`` is the smallest ``vec_id`` that can be
-    reached over similar vectors; that vector is kept. Null and zero vectors, those with null or non-finite components, and
-    those shorter than the longest ones are similar to nothing.
+    reached over similar vectors; that vector is kept. Null and zero vectors and those with null or non-finite components
+    are similar to nothing, and others only to vectors of their own length.
     """
     kind = "array<float>"
     vectors = vectors.select("vec_id", F.col("embedding").cast(kind).alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(finite & F.exists("embedding", lambda x: x != 0))
-    size = usable.agg(F.max(F.size("embedding"))).first()[0] or 0
-    usable = usable.where(F.size("embedding") == size)
     distinct = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).select("vec_id", "copies", "embedding"), "vectors")
-    count = distinct.count()
-    if count:
-        found = stored(_similar_in_tiles(distinct, size, count), "similar-vectors")
-    else:
-        found = vectors.sparkSession.createDataFrame([], "vec_id long, links long, other long")
+    length = F.size("embedding")
+    lengths = distinct.groupBy(length.alias("size")).agg(F.count("*").alias("n"))
+    frequent = lengths.where(F.col("n") > TILE).collect() or lengths.orderBy(F.desc("n"), "size").limit(1).collect()
+    rare = distinct.where(~length.isin([x["size"] for x in frequent]))
+    found = rare.groupBy(length).applyInPandas(_similar_in_length, "vec_id long, links long, other long")
+    for x in frequent:
+        found = found.unionByName(_similar_in_tiles(distinct.where(length == x["size"]), x["size"], x["n"]))
+    found = stored(found, "similar-vectors")
     groups = connected_components(found.where("other is not null").select("vec_id", "other"))
     links = found.where("links is not null").groupBy("vec_id").agg(F.sum("links").alias("links"))
     judged = (

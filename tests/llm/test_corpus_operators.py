@@ -221,6 +221,13 @@ def test_vector_groups_match_full_comparison(spark):
     assert vector_duplicates.vector_groups(table.limit(0)).count() == 0
 
 
+def test_vectors_are_compared_within_their_length(spark):
+    vectors = [[1.0, 0.0], [1.0, 0.01], [0.0, 1.0], [1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [1.0] * 9]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.vector_groups(table).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(0)
     parts = {"aa": ["ba", "lo", "mi"], "bb": ["sch", "ung", "er"]}
