@@ -8,75 +8,59 @@ logarithmic time.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from martwright.llm.chunk_table import byte_level_table
 from martwright.llm.storage import read_table, stored
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Pieces that one group packs, on average.
 GROUP_PIECES = 20_000
-#: Words whose ids a task remembers.
-MAX_REMEMBERED_WORDS = 1_000_000
+#: Pieces that a task hands on together.
+BATCH_PIECES = 4_000
 
 
-class WordwiseEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, remembering the ids of words.
+def document_ids(texts: pa.Array, definition: str) -> Iterator[bytes]:
+    """The ids of each text as little-endian unsigned 32-bit numbers, as the tokenizer's plain call gives them.
 
-    Such a tokenizer starts a new word at each single space, so a text's ids are those of its
-    parts between spaces, each with the space before it. Parts that begin or end with other white space could merge
-    with the space beside them; texts with such parts are encoded whole.
+    Strings of special tokens become those tokens; texts that hold any go to the tokenizer whole.
     """
+    special = "|".join(re.escape(t["content"]) for t in json.loads(definition)["added_tokens"])
+    marked = pc.match_substring_regex(texts.fill_null(""), special) if special else pa.array([False] * len(texts))
+    ordinary = pc.if_else(marked, "", texts)
+    row = 0
+    for ids, ends in byte_level_table(definition)(ordinary):
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        for a, b in zip(ends, ends[1:]):
+            if marked[row].as_py():
+                yield np.array(plain_tokenizer(definition).encode(texts[row].as_py(), add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                yield data[a:b]
+            row += 1
+
+
+@lru_cache(maxsize=1)
+def plain_tokenizer(definition: str) -> Tokenizer:
+    from tokenizers import Tokenizer
 
-    def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._ids: dict[str, bytes | None] = {}
-        vocabulary = self._tokenizer.get_vocab()
-        self._starts_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._starts_with_space[[i for word, i in vocabulary.items() if word.startswith("\u0120")]] = True
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _encode_parts(self, parts: list[str]) -> Iterator[bytes]:
-        """The ids of parts without white space, each as after a space, from encoding many in one go."""
-        for a in range(0, len(parts), 500):
-            ids = self._encode(" " + " ".join(parts[a : a + 500]))
-            starts = [*(4 * np.flatnonzero(self._starts_with_space[ids])).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            yield from (data[x:y] for x, y in zip(starts, starts[1:]))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self._ids) > MAX_REMEMBERED_WORDS:
-            self._ids.clear()
-        ids = self._ids
-        parts = [t.split(" ") for t in texts]
-        new = {x for x in chain.from_iterable(parts) if x not in ids}
-        safe = [x for x in new if x and not x[0].isspace() and not x[-1].isspace()]
-        ids.update(dict.fromkeys(new))
-        ids.update(zip(safe, self._encode_parts(safe)))
-        done: list[bytes] = []
-        for text, own in zip(texts, parts):
-            try:
-                rest = b"".join(map(ids.__getitem__, own[1:]))
-                whole = own[0] if not own[0][-1:].isspace() else text
-            except TypeError:
-                whole = text
-            done.append(self._encode(whole).tobytes() + (rest if whole is not text else b""))
-        return done
+    return Tokenizer.from_str(definition)
 
 
 def token_pieces(docs: DataFrame, definition: str, keep_ids: bool = False) -> DataFrame:
@@ -90,20 +74,24 @@ def token_pieces(docs: DataFrame, definition: str, keep_ids: bool = False) -> Da
     step = 4 * SEQUENCE_TOKENS
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordwiseEncoder(shared.value)
         for batch in batches:
-            for row in range(0, batch.num_rows, 256):
-                part = batch.slice(row, 256)
-                rows, ids = [], []
-                for doc, own in zip(part.column(0).to_pylist(), encode([t or "" for t in part.column(1).to_pylist()])):
-                    own += end
-                    for a in range(0, len(own), step):
-                        piece = own[a : a + step]
-                        rows.append((doc, a // 4, len(piece) // 4, zlib.crc32(piece), len(own) // 4))
-                        if keep_ids:
-                            ids.append(np.frombuffer(piece, "<u4").astype(np.int32))
-                columns = [pa.array(c, pa.int64()) for c in zip(*rows)] + ([pa.array(ids, pa.list_(pa.int32()))] if keep_ids else [])
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"][: len(columns)])
+            rows, ids = [], []
+            for doc, own in zip(batch.column(0).to_pylist(), document_ids(batch.column(1), shared.value)):
+                own += end
+                for a in range(0, len(own), step):
+                    piece = own[a : a + step]
+                    rows.append((doc, a // 4, len(piece) // 4, zlib.crc32(piece), len(own) // 4))
+                    if keep_ids:
+                        ids.append(np.frombuffer(piece, "<u4").astype(np.int32))
+                if len(rows) >= BATCH_PIECES:
+                    yield piece_batch(rows, ids)
+                    rows, ids = [], []
+            if rows:
+                yield piece_batch(rows, ids)
+
+    def piece_batch(rows: list[tuple], ids: list[np.ndarray]) -> pa.RecordBatch:
+        columns = [pa.array(c, pa.int64()) for c in zip(*rows)] + ([pa.array(ids, pa.list_(pa.int32()))] if keep_ids else [])
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"][: len(columns)])
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * keep_ids
     return docs.select("doc_id", "text").mapInArrow(cut, schema)

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 
@@ -118,7 +119,6 @@ def test_packing_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     expected = {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT] for r in rows}
     placed = packing.packed_documents(docs).collect()
     sequences = {r.sequence_id: r.ids for r in packing.packed_sequences(docs).collect()}
@@ -129,11 +129,15 @@ def test_packing_round_trip(docs, rows):
     assert packing.packed_documents(docs.limit(0)).count() == 0
 
 
-def test_odd_white_space_is_encoded_as_a_whole():
+def test_special_strings_have_the_ids_of_the_plain_call():
+    from tokenizers import Tokenizer
+
     with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)) as file:
-        encode = packing.WordwiseEncoder(file.read())
-    odd = ["", " ", " a", "a ", "a  b", "a   b", "a \n b", "\n\n x", "a\xa0 b", "<|endoftext|> hi", " " * 50 + "x"]
-    assert [np.frombuffer(x, "<u4").tolist() for x in encode(odd)] == [encode._encode(t).tolist() for t in odd]
+        definition = file.read()
+    texts = ["a <|endoftext|> b", None, "<|endoftext|>", "", "a  b <|endoftext |>"]
+    found = [np.frombuffer(x, "<u4").tolist() for x in packing.document_ids(pa.array(texts), definition)]
+    plain = Tokenizer.from_str(definition)
+    assert found == [plain.encode(t or "", add_special_tokens=False).ids for t in texts] and len(found[0]) == 4
 
 
 def test_budgets_go_to_siblings_before_other_branches():
