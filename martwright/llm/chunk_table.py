@@ -26,7 +26,7 @@ if TYPE_CHECKING:
 MARKER = "\u2581"
 
 #: Texts are encoded together up to about this many bytes. A longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Chunks that a table remembers, and the longest of them in bytes.
 MAX_CHUNKS = 400_000
 MAX_CHUNK_BYTES = 64

@@ -1,8 +1,8 @@
 """Alignment of the tokens that two tokenizers cut the same text into.
 
 Both tokenise whole texts. Where tokens of both end just before a token that begins with a space, the text is cut into
-windows of a few tokens each. A window's alignment depends only on its ids, so each distinct window is aligned once and
-its result put back at every place where it occurs.
+windows of a few tokens each. A window's alignment depends only on its ids, so each distinct window of a block of texts
+is aligned once and its result put back at every place where it occurs.
 
 Inside a window, the byte offsets where tokens of both end cut it into groups: the smallest runs of tokens that
 cover the same bytes. The last two tokens of a group are linked. How often two ids are linked in a whole
@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +25,8 @@ from martwright.llm.piece_encoding import read_model
 from martwright.llm.storage import read_table, stored
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
-#: Window alignments that a task remembers, and the longest of them in bytes of ids.
-MAX_WINDOWS = 300_000
-MAX_WINDOW_BYTES = 256
-_BETWEEN = b"\xff\xff\xff\xff"
+#: No id: stands between the ids of a window's two sides.
+_BETWEEN = np.uint32(0xFFFFFFFF)
 
 
 def possible_links(a_entries: list[bytes], b_entries: list[bytes]) -> np.ndarray:
@@ -53,71 +50,74 @@ def possible_links(a_entries: list[bytes], b_entries: list[bytes]) -> np.ndarray
 
 
 class WindowAligner:
-    """Aligns texts that both tokenizers have encoded, and remembers the alignments of windows."""
+    """Aligns texts that both tokenizers have encoded."""
 
     def __init__(self, definition: str, model: bytes) -> None:
         a_entries, b_entries = byte_level_entries(definition), piece_entries(piece_processor(model))
         self._a_bytes, self._b_bytes = (np.array([len(e) for e in entries], np.int64) for entries in (a_entries, b_entries))
         self._spaced = np.array([e.startswith(b" ") for e in a_entries])
         self._links = possible_links(a_entries, b_entries)
-        self._known: dict[bytes, tuple[bytes, bytes]] = {}
-
-    def _align(self, window: bytes) -> tuple[bytes, bytes]:
-        """A window's groups as text, each with ``;`` after it, and its links as numbers of ``possible_links``."""
-        ids = np.frombuffer(window, "<u4")
-        cut = int(np.flatnonzero(ids == 0xFFFFFFFF)[0])
-        a, b = ids[:cut], ids[cut + 1 :]
-        a_ends, b_ends = (dict(zip(accumulate(size[own].tolist()), range(1, len(own) + 1))) for size, own in ((self._a_bytes, a), (self._b_bytes, b)))
-        a_text, b_text = [str(i) for i in a.tolist()], [str(i) for i in b.tolist()]
-        groups, pairs, i, j = [], [], 0, 0
-        for end, next_i in a_ends.items():
-            next_j = b_ends.get(end)
-            if next_j is not None:
-                groups.append(f"{','.join(a_text[i:next_i])}|{','.join(b_text[j:next_j])};")
-                pairs.append((next_i - 1, next_j - 1))
-                i, j = next_i, next_j
-        last_a, last_b = np.array(pairs).T
-        links = np.searchsorted(self._links, a[last_a].astype(np.int64) * len(self._b_bytes) + b[last_b])
-        return "".join(groups).encode(), links.astype("<i4").tobytes()
+        # Each id as text with what follows it: another token of its group, or the group's end on its side.
+        texts = [f"{i}{after}" for entries, end in ((a_entries, "|"), (b_entries, ";")) for i in range(len(entries)) for after in (",", end)]
+        self._texts = pa.array(texts, pa.large_string()).cast(pa.large_binary())
+
+    def _align(self, windows: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The groups of each window as text, with ``;`` after each, and its links as numbers of ``possible_links``."""
+        sizes = np.diff(np.frombuffer(windows.buffers()[1], np.int64)[: len(windows) + 1]) // 4
+        ids = np.frombuffer(windows.buffers()[2], "<u4")[: sizes.sum()]
+        between = ids == _BETWEEN
+        second = np.cumsum(between) > np.repeat(np.arange(len(sizes)), sizes)
+        a, b = ids[~second], ids[second & ~between]
+        a_ends, b_ends = np.cumsum(self._a_bytes[a]), np.cumsum(self._b_bytes[b])
+        a_last, b_last = _among(a_ends, b_ends), _among(b_ends, a_ends)
+        a_stops, b_stops = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1  # of each group
+        placed = np.empty(len(a) + len(b), np.int64)
+        # A group's tokens come after all earlier groups, those of b after those of a.
+        placed[np.arange(len(a)) + np.concatenate(([0], b_stops))[np.cumsum(a_last) - a_last]] = 2 * a + a_last
+        placed[np.arange(len(b)) + a_stops[np.cumsum(b_last) - b_last]] = 2 * (len(self._a_bytes) + b.astype(np.int64)) + b_last
+        texts = self._texts.take(pa.array(placed))
+        links = np.searchsorted(self._links, a[a_last].astype(np.int64) * len(self._b_bytes) + b[b_last]).astype("<i4")
+        ends = np.concatenate(([0], np.cumsum(sizes - 1)))  # windows without what is between their sides
+        a_counts = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[~second], minlength=len(sizes))
+        links_at = np.searchsorted(a_stops, np.concatenate(([0], np.cumsum(a_counts))), "right")
+        return (
+            pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(np.frombuffer(texts.buffers()[1], np.int64)[ends]), texts.buffers()[2]]),
+            pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(4 * links_at), pa.py_buffer(links)]),
+        )
 
     def __call__(self, a: np.ndarray, b: np.ndarray, rows: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """Groups and links of each text. ``rows`` are the texts' offsets among the ids ``a``."""
         a_ends, b_ends = np.cumsum(self._a_bytes[a]), np.cumsum(self._b_bytes[b])
-        both = np.zeros(a_ends[-1] + 1, bool)
-        both[b_ends] = True
         before_space = np.append(self._spaced[a[1:]], True)
         before_space[rows[1:][rows[1:] > 0] - 1] = True
-        last = np.flatnonzero(both[a_ends] & before_space)  # the last token of each window
+        last = np.flatnonzero(_among(a_ends, b_ends) & before_space)  # the last token of each window
         a_cuts = np.concatenate(([0], last + 1))
         b_cuts = np.concatenate(([0], np.searchsorted(b_ends, a_ends[last]) + 1))
 
         def windows(ids: np.ndarray, cuts: np.ndarray) -> pa.Array:
-            return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(4 * cuts), pa.py_buffer(np.ascontiguousarray(ids))])
-
-        keys = pc.binary_join_element_wise(windows(a, a_cuts), windows(b, b_cuts), pa.scalar(_BETWEEN, pa.large_binary()))
-        distinct = keys.dictionary_encode()
-        if len(self._known) + len(distinct.dictionary) > MAX_WINDOWS:
-            self._known.clear()
-        known, groups, links = self._known, [], []
-        for key in distinct.dictionary.to_pylist():
-            found = known.get(key)
-            if found is None:
-                found = self._align(key)
-                if len(key) <= MAX_WINDOW_BYTES:
-                    known[key] = found
-            groups.append(found[0])
-            links.append(found[1])
+            return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(4 * cuts), pa.py_buffer(ids)])
+
+        between = pa.scalar(_BETWEEN.tobytes(), pa.large_binary())
+        known = pc.binary_join_element_wise(windows(a, a_cuts), windows(b, b_cuts), between).dictionary_encode()
+        groups, links = self._align(known.dictionary)
         of_row = np.searchsorted(a_cuts, rows)
-        text, text_ends = _joined(groups, distinct.indices, of_row)
-        numbers, number_ends = _joined(links, distinct.indices, of_row)
+        text, text_ends = _joined(groups, known.indices, of_row)
+        numbers, number_ends = _joined(links, known.indices, of_row)
         lists = pa.ListArray.from_arrays(pa.array((number_ends // 4).astype(np.int32)), pa.array(np.frombuffer(numbers, "<i4")[: number_ends[-1] // 4]))
-        texts = pa.LargeStringArray.from_buffers(len(rows) - 1, pa.py_buffer(text_ends), text)
-        return pc.utf8_slice_codeunits(texts, 0, -1).cast(pa.string()), lists
+        texts = pa.Array.from_buffers(pa.large_binary(), len(rows) - 1, [None, pa.py_buffer(text_ends), text])
+        return pc.binary_slice(texts, 0, -1).cast(pa.string()), lists
+
+
+def _among(ends: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which of the rising byte offsets ``ends`` are also in ``others``, which reach as far."""
+    marks = np.zeros(others[-1] + 1, bool)
+    marks[others] = True
+    return marks[ends]
 
 
-def _joined(values: list[bytes], indices: pa.Array, of_row: np.ndarray) -> tuple[pa.Buffer, np.ndarray]:
+def _joined(values: pa.Array, indices: pa.Array, of_row: np.ndarray) -> tuple[pa.Buffer, np.ndarray]:
     """The values at ``indices`` one after the other, and the offsets of rows in them."""
-    placed = pa.array(values, pa.large_binary()).take(indices)
+    placed = values.take(indices)
     return placed.buffers()[2] or pa.py_buffer(b""), np.frombuffer(placed.buffers()[1], np.int64)[of_row]
 
 
