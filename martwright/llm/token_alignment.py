@@ -25,6 +25,8 @@ from martwright.llm.piece_encoding import read_model
 from martwright.llm.storage import read_table, stored
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+#: Links that are scored together, about.
+SCORED_LINKS = 1 << 20
 #: No id: stands between the ids of a window's two sides.
 _BETWEEN = np.uint32(0xFFFFFFFF)
 
@@ -180,12 +182,16 @@ def score_links(aligned: DataFrame, counts: np.ndarray, best: np.ndarray) -> Dat
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, best = shared.value
         for batch in batches:
-            links = batch.column(batch.num_columns - 1)
-            ends = np.concatenate(([0], np.cumsum(links.value_lengths().to_numpy())))
-            own = links.flatten().to_numpy()
-            sums = [np.concatenate(([0], np.cumsum(values[own], dtype=np.int64))) for values in (best, counts)]
-            columns = [pa.array(np.diff(ends).astype(np.int64)), *[pa.array(s[ends[1:]] - s[ends[:-1]]) for s in sums]]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*others, "n_links", "n_best", "count_sum"])
+            of_row = np.concatenate(([0], np.cumsum(batch.column(batch.num_columns - 1).value_lengths().to_numpy())))
+            row = 0
+            while row < batch.num_rows:
+                end = max(row + 1, int(np.searchsorted(of_row, of_row[row] + SCORED_LINKS, "right")) - 1)
+                part = batch.slice(row, end - row)
+                own, ends = part.column(part.num_columns - 1).flatten().to_numpy(), of_row[row : end + 1] - of_row[row]
+                sums = [np.concatenate(([0], np.cumsum(values[own], dtype=np.int64)))[ends] for values in (best, counts)]
+                columns = [pa.array(np.diff(x).astype(np.int64)) for x in (ends, *sums)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], [*others, "n_links", "n_best", "count_sum"])
+                row = end
 
     kept = aligned.select(*others, "links")
     zero = F.lit(0).cast("long")
