@@ -16,9 +16,6 @@ MIN_KEPT_SHARE = 0.3
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
-#: Documents with less than one part in so many outside the lines they share are copies of one page. At a seventh, two
-#: of them have three quarters of their joint content in common.
-OWN_PART = 7
 
 SPACE = r"[ \t-\r]"
 
@@ -45,11 +42,10 @@ def _covered(order: Column) -> Column:
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
-    """Word, symbol and repetition counts of each text, and its lines as (key, chars, least).
+    """Word, symbol and repetition counts of each text, and its lines as (key, chars).
 
     Needs columns ``doc_id``, ``source`` and ``text``; returns one row per row of ``docs``. A null or
-    empty text has no words. Each line also has ``least``, the smallest hash of an eight-word window in it (the hash
-    of all its words if it is shorter), which copies with a few edits mostly share.
+    empty text has no words.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     split = docs.select("doc_id", "source", text.alias("text")).select(
@@ -61,11 +57,6 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     windows = F.when(
         n >= WINDOW, F.transform(F.sequence(F.lit(1), n - (WINDOW - 1)), lambda i: F.xxhash64(F.slice("words", i, WINDOW)))
     ).otherwise(F.array().cast("array<bigint>"))
-    line_words = F.transform("lines", lambda x: F.array_remove(F.split(x, f"{SPACE}+"), ""))
-    least = F.transform(
-        line_words,
-        lambda w: F.array_min(F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - (WINDOW - 1), F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, WINDOW)))),
-    )
     counted = split.select(
         "doc_id",
         "source",
@@ -73,7 +64,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.char_length("text") - F.char_length(F.regexp_replace("text", r"[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.zip_with("lines", least, lambda x, h: F.struct(_line_key(x).alias("key"), F.char_length(x).alias("chars"), h.alias("least"))).alias("lines"),
+        F.transform("lines", lambda x: F.struct(_line_key(x).alias("key"), F.char_length(x).alias("chars"))).alias("lines"),
         windows.alias("windows"),
     )
     order = F.when(
@@ -96,35 +87,11 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 def frequent_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
     """(source, key) of lines that more than ``max_documents`` distinct documents of a host share.
 
-    Copies of a page count once, so a much copied page doesn't turn its own content into boilerplate.
-    Documents are told apart by what they hold besides the lines that many share; those with next to nothing else
-    are told apart by the shared lines. Rows without a source form one host.
+    Documents whose lines all have the same keys are copies and count once, so a much copied page doesn't turn its
+    own content into boilerplate. Copies with edits count each. Rows without a source form one host.
     """
-    keys = measured.select("source", F.explode(F.array_distinct("lines.key")).alias("key"))
-    shared = keys.groupBy("source", "key").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
-    shared = stored(shared.select(F.col("source").alias("host"), F.col("key").alias("shared")), "shared-lines")
-    lines = measured.select("doc_id", "source", F.explode("lines").alias("line")).select("doc_id", "source", "line.*")
-    own = F.col("shared").isNull()
-    contents = (
-        lines.join(shared, lines["source"].eqNullSafe(shared["host"]) & (lines["key"] == shared["shared"]), "left")
-        .groupBy("doc_id", "source")
-        .agg(
-            F.sum("chars").alias("chars"),
-            F.sum(F.when(own, F.col("chars")).otherwise(0)).alias("own_chars"),
-            F.min(F.when(own, F.col("least"))).alias("own_least"),
-            F.min(F.when(~own, F.col("least"))).alias("shared_least"),
-            F.collect_set("shared").alias("keys"),
-        )
-    )
-    sketch = F.when(OWN_PART * F.col("own_chars") >= F.col("chars"), F.col("own_least")).otherwise(F.col("shared_least"))
-    return (
-        contents.select("source", sketch.alias("sketch"), F.explode("keys").alias("key"))
-        .distinct()
-        .groupBy("source", "key")
-        .agg(F.count("*").alias("documents"))
-        .where(F.col("documents") > max_documents)
-        .select("source", "key")
-    )
+    lines = measured.select("source", F.xxhash64("lines.key").alias("content"), F.explode(F.array_distinct("lines.key")).alias("key"))
+    return lines.groupBy("source", "key").agg(F.count_distinct("content").alias("documents")).where(F.col("documents") > max_documents).select("source", "key")
 
 
 def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE, min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
@@ -160,9 +127,9 @@ def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE
 
 def clean_documents(docs: DataFrame, **limits: float) -> DataFrame:
     """The documents that pass, without their boilerplate lines, in the columns of ``docs``."""
-    verdicts = judge_documents(docs, **limits).where("kept").select(F.col("doc_id").alias("_doc_id"), "removed_lines")
-    rest = F.filter(F.split("text", "\n"), lambda x: ~(x.rlike(r"[^ \t-\r]") & F.array_contains("removed_lines", _line_key(x))))
-    text = F.when(F.size("removed_lines") == 0, F.col("text")).otherwise(F.array_join(rest, "\n"))
+    verdicts = judge_documents(docs, **limits).where("kept").select(F.col("doc_id").alias("_doc_id"), F.col("removed_lines").alias("_removed"))
+    rest = F.filter(F.split(docs["text"], "\n"), lambda x: ~(x.rlike(r"[^ \t-\r]") & F.array_contains("_removed", _line_key(x))))
+    text = F.when(F.size("_removed") == 0, docs["text"]).otherwise(F.array_join(rest, "\n"))
     changed = {"text": text} | ({"n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return docs.join(verdicts, docs["doc_id"] == verdicts["_doc_id"]).select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns])
 

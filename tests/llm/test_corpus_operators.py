@@ -13,7 +13,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-
+from pyspark.sql import functions as F
 
 from martwright.llm import chat_format, chat_template, language_id, mixing, near_duplicates, packing, quality, repeated_passages, surrogates, url_rules, vector_duplicates
 
@@ -48,7 +48,10 @@ def test_quality_counts_and_boilerplate(spark, docs, rows):
         own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         places = Counter(tuple(own[i : i + 8]) for i in range(len(own) - 7))
         covered = {i + j for i in range(len(own) - 7) if places[tuple(own[i : i + 8])] > 1 for j in range(8)}
-        assert (found[doc].n_words, found[doc].word_chars, found[doc].n_repeat_words) == (len(own), sum(map(len, own)), len(covered))
+        lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        measures = (len(own), sum(map(len, own)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered))
+        assert tuple(found[doc][c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == measures
+        assert found[doc].base_failed == (len(own) < 20 or 100 * len(covered) > 30 * len(own))
     rng = random.Random(1)
     notice = "all rights are reserved by the owner of this page"
     pages = [(i, notice + "\n" + " ".join(words(rng, 40 if i else 14)), "en", "a", 0) for i in range(12)]
@@ -59,19 +62,19 @@ def test_quality_counts_and_boilerplate(spark, docs, rows):
     assert all(notice not in t for t in kept.values()) and kept[100] == copies[0][1]
 
 
-def test_boilerplate_is_counted_by_documents_with_their_own_text(spark):
+@pytest.mark.parametrize("share", [50, 75, 90, 99])
+def test_boilerplate_is_removed_whatever_its_share(spark, share):
     rng = random.Random(2)
-    notice = [" ".join(words(rng, 16)) for _ in range(10)]
-    pages = [(i, "\n".join([*notice, " ".join(words(rng, 40))]), "en", "a", 0) for i in range(100)]
-    page = [words(rng, 16) for _ in range(40)]
-    copies = []
-    for i in range(100):
-        copy = [list(line) for line in page]
-        copy[i % 40][i % 16] = f"edit{words(rng, 1)[0]}"
-        copies.append((1000 + i, "\n".join(map(" ".join, copy)), "en", "b", 0))
-    found = {r.doc_id: r for r in quality.judge_documents(spark.createDataFrame(pages + copies, DOCUMENT)).collect()}
-    assert all(found[i].removed_chars == sum(map(len, notice)) and not found[i].kept for i in range(100))
-    assert all(found[1000 + i].removed_chars == 0 and found[1000 + i].kept for i in range(100))
+    notice = [" ".join(words(rng, 20)) for _ in range(share)]
+    own = [[" ".join(words(rng, 20)) for _ in range(100 - share)] for _ in range(40)]
+    pages = [(i, "\n".join([*notice, *lines]), "en", "a", 0) for i, lines in enumerate(own)]
+    copies = [(100 + i, "\n".join(notice[::-1]), "en", "b", 0) for i in range(40)]
+    docs = spark.createDataFrame(pages + copies, DOCUMENT).withColumn("removed_lines", F.lit("x")).withColumn("kept", F.lit(1))
+    found = {r.doc_id: r for r in quality.judge_documents(docs).collect()}
+    assert all(found[i].removed_chars == sum(map(len, notice)) and found[i].kept == (share <= 70) for i in range(40))
+    assert all(found[100 + i].removed_chars == 0 and found[100 + i].kept for i in range(40))
+    cleaned = {r.doc_id: (r.text, r.removed_lines) for r in quality.clean_documents(docs).collect()}
+    assert cleaned == {i: ("\n".join(own[i]), "x") for i in range(40) if share <= 70} | {r[0]: (r[1], "x") for r in copies}
 
 
 def test_near_duplicates_match_full_comparison(docs, rows):
