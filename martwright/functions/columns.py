@@ -108,3 +108,10 @@ def timestamp_literal(value: dt.datetime) -> Column:
     session's, which shifts it where the two differ.
     """
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def micros(stamp: Column | str) -> Column:
+    """Microseconds since 1970 of a time without zone, whatever the session's time zone."""
+    t = _col(stamp)
+    seconds = F.unix_date(F.to_date(t)).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")

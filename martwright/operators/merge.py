@@ -19,6 +19,17 @@ from martwright.functions.columns import timestamp_literal
 from martwright.operators.keys import assign_keys, max_key
 
 
+def sort_key(df: DataFrame, order: Sequence[tuple[str, str]]) -> list[Column]:
+    """Fields whose struct compares like rows of ``df`` sorted by ``order``, nulls last."""
+    fields: list[Column] = []
+    for i, (name, direction) in enumerate(order):
+        value = F.col(name)
+        if direction == "desc":
+            value = -F.unix_date(value) if df.schema[name].dataType.typeName() == "date" else -value
+        fields += [F.col(name).isNull().alias(f"_n{i}"), value.alias(f"_v{i}")]
+    return fields
+
+
 def pick_first(
     df: DataFrame,
     keys: Sequence[str],
@@ -31,17 +42,8 @@ def pick_first(
     is for numeric and date columns. This is an aggregate, not a window, so a key that holds a
     large share of the rows is combined on the map side before any shuffle.
     """
-    sort_fields: list[Column] = []
-    for i, (name, direction) in enumerate(order):
-        col = F.col(name)
-        if direction == "desc":
-            dtype = df.schema[name].dataType.typeName()
-            value = -F.unix_date(col) if dtype == "date" else -col
-        else:
-            value = col
-        sort_fields += [col.isNull().alias(f"_n{i}"), value.alias(f"_v{i}")]
     carried = [F.col(c).alias(f"_p_{c}") for c in payload]
-    best = F.min(F.struct(*sort_fields, *carried)).alias("_best")
+    best = F.min(F.struct(*sort_key(df, order), *carried)).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best._p_{c}").alias(c) for c in payload])
 
 

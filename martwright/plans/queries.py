@@ -9,12 +9,13 @@ and then run its reports.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.plans import analytics, audits, marketing, quality, refresh, report
+from martwright.plans import analytics, audits, history, identities, marketing, quality, refresh, reorder, report
 from martwright.plans.store import Store
 from martwright.plans.warehouse import (
     Star,
@@ -31,6 +32,8 @@ from martwright.sources import assemble
 from martwright.sources.assemble import union_sources
 from martwright.sources.tables import SourceTables, empty_sources, scan_sources
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Loaded:
@@ -329,6 +332,46 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return marketing.customer_segments(star_of(spark, source_dir))
 
 
+def reorder_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each customer was to order again within three months, at two dates.
+
+    The outcome of the first is known; how well its scores met it is logged.
+    """
+    star = star_of(spark, source_dir)
+    scores = reorder.score_customers(star)
+    quality = reorder.reorder_quality(star, scores, reorder.SCORE_DATES[0]).first()
+    log.info("reorder likelihood at %s: %s", reorder.SCORE_DATES[0], quality.asDict())
+    return scores
+
+
+def merge_customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who differ only by letter case or outer white space, with the orders of the person they are."""
+    return identities.merge_customer_identities(star_of(spark, source_dir))
+
+
+# --- how the warehouse came to be -------------------------------------------------------------
+
+
+def report_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each month's report said after every monthly load."""
+    return history.report_restatements(scan_sources(spark, source_dir))
+
+
+def trace_source_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact that each source order row ended in, or why it has none."""
+    return history.trace_source_orders(scan_sources(spark, source_dir))
+
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each customer lived over time, by the addresses on their orders."""
+    return history.customer_address_history(scan_sources(spark, source_dir))
+
+
+def completion_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per craftsman the estimated share of orders completed within so many days."""
+    return history.completion_survival(order_lines(spark, source_dir))
+
+
 def last_update_date(sources: SourceTables) -> dt.date:
     """The date of the latest ``updated_at`` in the four order tables: where the data ends."""
     latest = None

@@ -7,6 +7,7 @@ later, by natural key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -19,21 +20,25 @@ from martwright.sources.tables import SourceTables
 SOURCE_LABELS = ("wide", "catalog", "normalized", "external")
 
 
-def conform(df: DataFrame) -> DataFrame:
-    """Project onto the 19 common columns, cast to the record types, extra columns dropped."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RECORD.fields])
+def conform(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Project onto the 19 common columns, cast to the record types; of other columns only ``extra`` stay."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RECORD.fields], *extra)
 
 
-def conform_wide_source(src: SourceTables) -> DataFrame:
+def conform_wide_source(src: SourceTables, extra: Sequence[str] = ()) -> DataFrame:
     """The wide system already holds every attribute inline; one row per source row."""
-    return conform(src.wide_orders)
+    return conform(src.wide_orders, extra)
 
 
 def _party(df: DataFrame, prefix: str, alias: str) -> list:
     return [F.col(f"{alias}.{c}").alias(c) for c in RECORD_COLUMNS if c.startswith(prefix)]
 
 
-def assemble_catalog_source(src: SourceTables) -> DataFrame:
+def _carried(extra: Sequence[str]) -> list:
+    return [F.col(f"o.{c}") for c in extra]
+
+
+def assemble_catalog_source(src: SourceTables, extra: Sequence[str] = ()) -> DataFrame:
     """Orders joined to the catalogue on (craftsman_id, product_id).
 
     Craftsman and product columns, ids included, come from the catalogue; orders without a
@@ -51,11 +56,13 @@ def assemble_catalog_source(src: SourceTables) -> DataFrame:
             *_party(p, "craftsman_", "p"),
             *_party(p, "product_", "p"),
             *_party(o, "customer_", "o"),
-        )
+            *_carried(extra),
+        ),
+        extra,
     )
 
 
-def assemble_normalized_source(src: SourceTables) -> DataFrame:
+def assemble_normalized_source(src: SourceTables, extra: Sequence[str] = ()) -> DataFrame:
     """Orders joined to their craftsman and customer rows; orders missing either party drop out."""
     o = src.shop_orders.alias("o")
     c = src.shop_craftsmen.alias("c")
@@ -69,11 +76,13 @@ def assemble_normalized_source(src: SourceTables) -> DataFrame:
             *_party(c, "craftsman_", "c"),
             *_party(o, "product_", "o"),
             *_party(u, "customer_", "u"),
-        )
+            *_carried(extra),
+        ),
+        extra,
     )
 
 
-def assemble_external_source(src: SourceTables) -> DataFrame:
+def assemble_external_source(src: SourceTables, extra: Sequence[str] = ()) -> DataFrame:
     """External orders joined to the external customer table; a repeated customer row repeats its orders."""
     o = src.ext_orders.alias("o")
     u = src.ext_customers.alias("u")
@@ -84,17 +93,22 @@ def assemble_external_source(src: SourceTables) -> DataFrame:
             *_party(o, "craftsman_", "o"),
             *_party(o, "product_", "o"),
             *_party(u, "customer_", "u"),
-        )
+            *_carried(extra),
+        ),
+        extra,
     )
 
 
-def assembled_sources(src: SourceTables) -> dict[str, DataFrame]:
-    """The four systems, each projected onto the common record, keyed by source label."""
+def assembled_sources(src: SourceTables, extra: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The four systems, each projected onto the common record, keyed by source label.
+
+    ``extra`` names columns of the order tables to keep beside the record, such as ``updated_at``.
+    """
     return {
-        "wide": conform_wide_source(src),
-        "catalog": assemble_catalog_source(src),
-        "normalized": assemble_normalized_source(src),
-        "external": assemble_external_source(src),
+        "wide": conform_wide_source(src, extra),
+        "catalog": assemble_catalog_source(src, extra),
+        "normalized": assemble_normalized_source(src, extra),
+        "external": assemble_external_source(src, extra),
     }
 
 
@@ -104,9 +118,9 @@ def tagged_sources(src: SourceTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def union_all_sources(src: SourceTables) -> DataFrame:
+def union_all_sources(src: SourceTables, extra: Sequence[str] = ()) -> DataFrame:
     """All assembled rows of the four systems, repeats kept (no shuffle)."""
-    return reduce(DataFrame.unionByName, assembled_sources(src).values())
+    return reduce(DataFrame.unionByName, assembled_sources(src, extra).values())
 
 
 def union_sources(src: SourceTables) -> DataFrame:
