@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from martwright.llm.lookups import likely_rows
+from martwright.llm.lookups import likely_rows, unlikely_rows
 from martwright.llm.storage import read_table, stored
 from martwright.llm.word_hashes import BLOCK_BYTES, byte_sums, mix, spread, text_blocks
 
@@ -30,6 +30,8 @@ STEP = (LENGTH - ANCHOR) // 4
 GROUP_TEXTS = 4000
 #: An anchor with more different surroundings than this doesn't go to a group; its passages are compared by hash.
 MAX_VARIANTS = 50_000
+#: Surroundings with more than this part of all anchors are sent to all tasks.
+HOT_PARTS = 1000
 
 PARTS = ["part0", "part1", "part2", "part3"]
 _NONE = np.uint64(np.iinfo(np.uint64).max)
@@ -215,7 +217,12 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     # All stretches of one text contain its anchor, so together they are a single one.
     every = copied.unionByName(searched).unionByName(compared)
     stretches = every.groupBy("anchor", "around").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    return found.join(stretches, ["anchor", "around"]).select("doc_id", (F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))
+    # At most HOT_PARTS surroundings can be this frequent. They are repeated as a whole, so their places need no join that
+    # would gather them in one task.
+    frequent = F.broadcast(variants.where(F.col("copies") > found.count() / HOT_PARTS).where("copies > 1").select("anchor", "around"))
+    whole = found.join(frequent, ["anchor", "around"], "left_semi").select("doc_id", "at", F.lit(1 - PLACES).alias("low"), F.lit(LENGTH).alias("high"))
+    others = found.join(frequent, ["anchor", "around"], "left_anti").join(stretches, ["anchor", "around"]).select("doc_id", "at", "low", "high")
+    return whole.unionByName(others).select("doc_id", (F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -244,17 +251,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return texts.mapInPandas(_remove, "doc_id long, n_removed long, n_spans long, kept binary").where("n_removed > 0")
 
 
-def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is removed from each document, with a digest of the rest."""
-    docs = read_table(spark, sf_dir, "documents")
-    text = F.coalesce("text", F.lit(""))
-    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text.cast("binary"), 256).alias("whole"))
-    removed = remove_repeats(docs).select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("rest"))
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """Every document's ``text`` without repeated passages, as bytes, and what was removed: n_bytes, n_removed and n_spans.
+
+    Texts without repeats aren't shuffled.
+    """
+    plain = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    removed = stored(remove_repeats(docs), "kept")
     none = F.lit(0).cast("long")
-    return whole.join(removed, "doc_id", "left").select(
-        "doc_id",
-        "n_bytes",
-        F.coalesce("n_removed", none).alias("n_removed"),
-        F.coalesce("n_spans", none).alias("n_spans"),
-        F.coalesce("rest", "whole").alias("kept_sha256"),
+    untouched = unlikely_rows(plain, removed).select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), F.col("text").cast("binary").alias("text"))
+    likely = likely_rows(plain, removed.select("doc_id")).join(removed, "doc_id", "left")
+    return untouched.unionByName(
+        likely.select(
+            "doc_id",
+            F.octet_length("text").cast("long").alias("n_bytes"),
+            F.coalesce("n_removed", none).alias("n_removed"),
+            F.coalesce("n_spans", none).alias("n_spans"),
+            F.coalesce("kept", F.col("text").cast("binary")).alias("text"),
+        )
     )
+
+
+def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is removed from each document, a digest of the rest and the rest itself; bytes of cut characters show as U+FFFD."""
+    cleaned = without_repeats(read_table(spark, sf_dir, "documents"))
+    text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"), text)

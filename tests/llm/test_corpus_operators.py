@@ -112,10 +112,11 @@ def test_repeated_passages_match_full_comparison(docs, rows, monkeypatch):
         gone = {i + j for i in range(len(b) - size + 1) if places[b[i : i + size]] > 1 for j in range(size)}
         if gone:
             expected[doc] = (len(gone), bytes(x for i, x in enumerate(b) if i not in gone))
-    for variants in (repeated_passages.MAX_VARIANTS, 0):
+    for variants, parts in ((repeated_passages.MAX_VARIANTS, repeated_passages.HOT_PARTS), (0, 10**9)):
         monkeypatch.setattr(repeated_passages, "MAX_VARIANTS", variants)
-        found = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in repeated_passages.remove_repeats(docs).collect()}
-        assert found == expected
+        monkeypatch.setattr(repeated_passages, "HOT_PARTS", parts)
+        cleaned = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.text)) for r in repeated_passages.without_repeats(docs).collect()}
+        assert cleaned == {doc: (len(b), *expected.get(doc, (0, b))) for doc, b in data.items()}
 
 
 def test_packing_round_trip(docs, rows):
