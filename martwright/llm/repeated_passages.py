@@ -219,9 +219,10 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     stretches = every.groupBy("anchor", "around").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     # At most HOT_PARTS surroundings can be this frequent. They are repeated as a whole, so their places need no join that
     # would gather them in one task.
-    frequent = F.broadcast(variants.where(F.col("copies") > found.count() / HOT_PARTS).where("copies > 1").select("anchor", "around"))
-    whole = found.join(frequent, ["anchor", "around"], "left_semi").select("doc_id", "at", F.lit(1 - PLACES).alias("low"), F.lit(LENGTH).alias("high"))
-    others = found.join(frequent, ["anchor", "around"], "left_anti").join(stretches, ["anchor", "around"]).select("doc_id", "at", "low", "high")
+    frequent = variants.where(F.col("copies") > found.count() / HOT_PARTS).where("copies > 1").select("anchor", "around", F.lit(True).alias("frequent"))
+    placed = found.join(F.broadcast(frequent), ["anchor", "around"], "left")
+    whole = placed.where("frequent").select("doc_id", "at", F.lit(1 - PLACES).alias("low"), F.lit(LENGTH).alias("high"))
+    others = placed.where("frequent is null").join(stretches, ["anchor", "around"]).select("doc_id", "at", "low", "high")
     return whole.unionByName(others).select("doc_id", (F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))
 
 
