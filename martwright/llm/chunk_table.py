@@ -28,7 +28,7 @@ MARKER = "\u2581"
 #: Texts are encoded together up to about this many bytes. A longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
 #: Chunks that a table remembers, and the longest of them in bytes.
-MAX_CHUNKS = 250_000
+MAX_CHUNKS = 150_000
 MAX_CHUNK_BYTES = 64
 
 _WHITE = b"\t\n\x0b\x0c\r "

@@ -25,8 +25,9 @@ from martwright.llm.piece_encoding import read_model
 from martwright.llm.storage import read_table, stored
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
-#: Links that are scored together, about.
-SCORED_LINKS = 1 << 20
+#: Texts that are aligned together at most, and links that are scored together, about.
+ALIGNED_ROWS = 1000
+SCORED_LINKS = 1 << 19
 #: No id: stands between the ids of a window's two sides.
 _BETWEEN = np.uint32(0xFFFFFFFF)
 
@@ -141,19 +142,19 @@ def align_documents(docs: DataFrame, definition: str, model: bytes) -> DataFrame
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_table, b_table, aligner = byte_level_table(files.value[0]), piece_table(files.value[1]), window_aligner(*files.value)
-        for batch in batches:
+        for batch in (whole.slice(row, ALIGNED_ROWS) for whole in batches for row in range(0, whole.num_rows, ALIGNED_ROWS)):
             texts = batch.column(1).fill_null("")
             texts = marked_texts(pc.if_else(pc.match_substring(texts, MARKER), "", texts))
             row = 0
             for (a, a_rows), (b, b_rows) in zip(a_table(texts), b_table(texts)):
                 n = len(a_rows) - 1
-                if len(a):
-                    groups, links = aligner(a, b, a_rows)
-                else:
-                    groups, links = pa.array([""] * n), pa.array([[]] * n, pa.list_(pa.int32()))
+                groups, links = aligner(a, b, a_rows) if len(a) else (pa.array([""] * n), pa.array([[]] * n, pa.list_(pa.int32())))
                 columns = [batch.column(0).slice(row, n), pa.array(np.diff(a_rows)), pa.array(np.diff(b_rows)), groups, links]
-                row += n
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "groups", "links"])
+                row += n
+            # Several workers share an executor's memory, so what a batch no longer needs goes back at once.
+            del texts, a, b, groups, links, columns
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, "doc_id long, n_a long, n_b long, groups string, links array<int>")
 
