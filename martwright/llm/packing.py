@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from martwright.llm.chunk_table import byte_level_table
 from martwright.llm.storage import read_table, stored
@@ -131,7 +131,7 @@ def pack_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:
         return rows.assign(sequence_id=(key[0] << 32) + placed[:, 0], offset=placed[:, 1]).drop(columns="_group")
 
     group = F.pmod(F.xxhash64("doc_id", "start", F.lit(seed)), F.lit(max(1, groups)))
-    schema = f"{pieces._jdf.schema().toDDL()}, sequence_id long, offset long"
+    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     return pieces.withColumn("_group", group).groupBy("_group").applyInPandas(pack, schema)
 
 
