@@ -180,6 +180,12 @@ def recompute_parties(star: Star, parties: DataFrame, report: StoredReport = CUS
     return report.compute(star, facts=facts.drop("_part"))
 
 
+def mark_recomputed(mart: DataFrame, star: Star, mark: dt.datetime, report: StoredReport = CUSTOMERS) -> DataFrame:
+    """``mart`` with ``recomputed``: whether a refresh from ``mark`` on had to compute the row's party anew."""
+    touched = touched_parties(star, mark, report.party_id).withColumn("_touched", F.lit(True))
+    return mart.join(touched, report.party_id, "left").select(*mart.columns, F.col("_touched").isNotNull().alias("recomputed"))
+
+
 def apply_report(
     mart: DataFrame, rows: DataFrame, parties: DataFrame, current_max: int | None = None, report: StoredReport = CUSTOMERS
 ) -> DataFrame:

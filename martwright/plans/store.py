@@ -61,7 +61,9 @@ class Store:
     def manifest(self) -> DataFrame:
         try:
             return self.spark.read.schema(MANIFEST).parquet(self.manifest_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], MANIFEST)
 
     def _manifest_rows(self) -> list:
