@@ -78,7 +78,7 @@ def _kind(found: Column) -> Column:
 
 def _identity(found: Column, kind: Column) -> Column:
     """What all ways to write an entity have in common."""
-    return F.when(kind == "number", F.regexp_replace(found, "[^0-9]", "")).when(kind.isin("email", "secret"), F.lower(found)).otherwise(found)
+    return F.when(kind == "number", F.regexp_replace(found, "[^0-9]", "")).when(kind == "email", F.lower(found)).otherwise(found)
 
 
 def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
@@ -110,7 +110,12 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Col
     number = F.array_join(F.transform(each, lambda i: F.when(i < code, F.substring(identity, i + 1, F.lit(1))).otherwise(drawn(digits, i))), "")
     symbols = F.transform(
         F.split(identity, ""),
-        lambda c, i: F.when(c.rlike("[0-9]"), drawn(digits, i)).when(c.rlike("[a-f]"), drawn("abcdef", i)).when(c.rlike(r"\p{L}"), drawn(letters, i)).otherwise(c),
+        lambda c, i: F.when(c.rlike("[0-9]"), drawn(digits, i))
+        .when(c.rlike("[a-f]"), drawn("abcdef", i))
+        .when(c.rlike("[A-F]"), drawn("ABCDEF", i))
+        .when(c.rlike(r"\p{Lu}"), drawn(letters.upper(), i))
+        .when(c.rlike(r"\p{L}"), drawn(letters, i))
+        .otherwise(c),
     )
     octet = [(16 * nibble(F.lit(2 * i)) + nibble(F.lit(2 * i + 1))) % 254 + 1 for i in range(4)]
     given = F.coalesce(
@@ -157,7 +162,7 @@ def entity_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _in_format(found: Column, kind: Column, surrogate: Column) -> Column:
-    """A surrogate with the punctuation of a number, or the capitals of an address or secret, as found."""
+    """A surrogate with the punctuation of a number, or the capitals of an address, as found."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
 
     def add(a: Column, c: Column) -> Column:
@@ -165,7 +170,7 @@ def _in_format(found: Column, kind: Column, surrogate: Column) -> Column:
         return F.struct(F.concat(a["text"], F.when(digit, F.substring(surrogate, a["next"], F.lit(1))).otherwise(c)).alias("text"), (a["next"] + digit.cast("int")).alias("next"))
 
     number = F.aggregate(F.split(found, ""), start, add, lambda a: F.concat(a["text"], F.substring(surrogate, a["next"], F.length(surrogate))))
-    capitals = kind.isin("email", "secret") & (F.upper(found) == found) & (F.lower(found) != found)
+    capitals = (kind == "email") & (F.upper(found) == found) & (F.lower(found) != found)
     return F.when(kind == "number", number).when(capitals, F.upper(surrogate)).otherwise(surrogate)
 
 

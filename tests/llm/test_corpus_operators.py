@@ -273,3 +273,12 @@ def test_template_constants_are_folded_and_scope_is_closed():
     for wrong in ("{% if a %}", "{{ f() }}", "{{ a | eval }}", "{% while a %}"):
         with pytest.raises(chat_template.TemplateError):
             chat_template.parse(wrong)
+
+
+def test_secrets_that_differ_in_case_stay_apart(spark):
+    # Invented passwords.
+    texts = ["password: Abcdefg1x", "password: aBCDEFG1X", "password: Abcdefg1x"]
+    rows = surrogates.replace_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()
+    found = {r.doc_id: r.text.removeprefix("password: ") for r in rows}
+    assert found[0] == found[2] and found[0].lower() != found[1].lower()
+    assert [c.isupper() for c in found[0]] == [c.isupper() for c in "Abcdefg1x"] and found[0] != "Abcdefg1x"
