@@ -10,6 +10,7 @@ without any step that sees all rows at once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -20,25 +21,51 @@ from martwright.session import checkpoint_root
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above the low 33 bits
 
 
-def assign_keys(
+@dataclass(frozen=True)
+class KeyedRows:
+    """Rows that all have a key, kept at a checkpoint; ``added`` of them got a new one, ``kept`` had theirs."""
+
+    rows: DataFrame
+    added: int
+    kept: int
+
+
+def complete_keys(
     rows: DataFrame, order_by: Sequence[str | Column], start: int, id_col: str, num_partitions: int | None = None
-) -> DataFrame:
-    """Number ``rows`` ``start + 1, start + 2, ...`` in ``order_by`` order into ``id_col``.
+) -> KeyedRows:
+    """Number the rows whose ``id_col`` is null ``start + 1, start + 2, ...`` in ``order_by`` order.
 
-    ``order_by`` should be unique per row (a natural key), so that the same rows always receive
-    the same ids whatever their input partitioning.
+    Rows with an id keep it. They are sorted behind the others, so that a row's position is its number.
     """
-    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    known = F.col(id_col).isNotNull()
+    keys = [known, *[F.col(c) if isinstance(c, str) else c for c in order_by]]
     checkpoint_root(rows.sparkSession)
     ranged = rows.repartitionByRange(num_partitions, *keys) if num_partitions else rows.repartitionByRange(*keys)
-    fixed = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
+    # The count below is the checkpoint's first use and writes it.
+    fixed = ranged.sortWithinPartitions(*keys).checkpoint(eager=False)
     row = F.monotonically_increasing_id()
     part = F.shiftright(row, _ROW_BITS).cast("int")
     # One row per partition, so the driver can add them up.
-    counts = {r.part: r.n for r in fixed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets = accumulate((counts.get(i, 0) for i in range(max(counts, default=0))), initial=start)
-    before = F.element_at(F.array(*[F.lit(x).cast("long") for x in offsets]), part + 1)
-    return fixed.withColumn(id_col, before + row.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + F.lit(1))
+    counted = fixed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"), F.count_if(~known).alias("added"))
+    counts = {r.part: r for r in counted.collect()}
+    sizes = (counts[i].n if i in counts else 0 for i in range(max(counts, default=0)))
+    before = F.element_at(F.array(*[F.lit(x).cast("long") for x in accumulate(sizes, initial=start)]), part + 1)
+    number = before + row.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + F.lit(1)
+    added = sum(r.added for r in counts.values())
+    return KeyedRows(
+        fixed.withColumn(id_col, F.coalesce(F.col(id_col), number)), added, sum(r.n for r in counts.values()) - added
+    )
+
+
+def assign_keys(
+    rows: DataFrame, order_by: Sequence[str | Column], start: int, id_col: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Number ``rows`` ``start + 1, start + 2, ...`` in ``order_by`` order into ``id_col``.
+
+    ``order_by`` should be unique per row (a natural key), so that the same rows always receive
+    the same ids whatever their input partitioning.
+    """
+    return complete_keys(rows.withColumn(id_col, F.lit(None).cast("long")), order_by, start, id_col, num_partitions).rows
 
 
 def max_key(df: DataFrame, id_col: str) -> int:

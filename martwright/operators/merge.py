@@ -1,8 +1,8 @@
 """Upserts on immutable tables: the ``MERGE`` pattern as joins that produce a new snapshot.
 
-Plain Parquet has no ``MERGE`` or ``UPDATE``. A merge is one full outer join of the current table
-with the incoming rows on the match key: matched rows take the incoming values, unmatched target
-rows stay, and unmatched incoming rows are numbered as new members. Nothing is ever deleted.
+Plain Parquet has no ``MERGE`` or ``UPDATE``. A merge joins the incoming rows with the current table on
+the match key and keeps only those that are new or change something. These replace or extend the table's
+rows; all others are carried over as they are, without being cached. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import timestamp_literal
-from martwright.operators.keys import assign_keys, max_key
+from martwright.operators.keys import KeyedRows, complete_keys, max_key
+
+#: Most ids that a merge broadcasts (8 MB of long values).
+BROADCAST_IDS = 1_000_000
 
 
 def sort_key(df: DataFrame, order: Sequence[tuple[str, str]]) -> list[Column]:
@@ -62,17 +64,14 @@ def changed_null_safe(old: Sequence[Column], new: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a | b, [~o.eqNullSafe(n) for o, n in zip(old, new)], F.lit(False))
 
 
-@dataclass
+@dataclass(frozen=True)
 class UpsertResult:
-    """The merged table and per-row flags; ``release`` frees the intermediate cache."""
+    """The merged table, the same with per-row flags, its largest id, and how many rows were added or written anew."""
 
     table: DataFrame
     flagged: DataFrame
     max_id: int
-    _cached: DataFrame
-
-    def release(self) -> None:
-        self._cached.unpersist()
+    touched: int
 
 
 def upsert(
@@ -101,41 +100,42 @@ def upsert(
     """
     if touch not in ("changed", "always"):
         raise ValueError(f"touch must be 'changed' or 'always', not {touch!r}")
-    t = target.select(id_col, *keys, *update_cols, stamp_col).withColumn("_in_target", F.lit(True)).alias("t")
-    s = incoming.select(*keys, *update_cols).withColumn("_in_incoming", F.lit(True)).alias("s")
+    t = target.select(id_col, *keys, *update_cols).alias("t")
+    s = incoming.select(*keys, *update_cols).alias("s")
     cond = reduce(lambda a, b: a & b, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys])
-    joined = t.join(s, cond, "full_outer").persist(StorageLevel.MEMORY_AND_DISK)
-
-    in_t = F.col("t._in_target").isNotNull()
-    in_s = F.col("s._in_incoming").isNotNull()
+    is_new = F.col(f"t.{id_col}").isNull()
+    differs = changed_null_safe([F.col(f"t.{c}") for c in update_cols], [F.col(f"s.{c}") for c in update_cols])
+    taken = F.lit(True)
     if prefer:
         dtypes = {f.name: f.dataType.typeName() for f in incoming.schema.fields}
-        take_incoming = _sort_struct("s", prefer, dtypes) <= _sort_struct("t", prefer, dtypes)
-        in_s = in_s & take_incoming
-    differs = changed_null_safe([F.col(f"t.{c}") for c in update_cols], [F.col(f"s.{c}") for c in update_cols])
-    restamp = in_s & (differs if touch == "changed" else F.lit(True))
-    stamp = timestamp_literal(load_ts)
-
-    existing = joined.where(in_t).select(
-        F.col(f"t.{id_col}").alias(id_col),
-        *[F.col(f"t.{k}").alias(k) for k in keys],
-        *[F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in update_cols],
-        F.when(restamp, stamp).otherwise(F.col(f"t.{stamp_col}")).alias(stamp_col),
-        F.lit(False).alias("is_new"),
-        (in_s & differs).alias("is_changed"),
+        taken = _sort_struct("s", prefer, dtypes) <= _sort_struct("t", prefer, dtypes)
+    delta = (
+        s.join(t, cond, "left")
+        .where(is_new | (taken & (differs if touch == "changed" else F.lit(True))))
+        .select(f"t.{id_col}", *[f"s.{c}" for c in [*keys, *update_cols]], is_new.alias("is_new"), (~is_new & differs).alias("is_changed"))
     )
-    new_rows = joined.where(~in_t).select(*[F.col(f"s.{c}").alias(c) for c in [*keys, *update_cols]])
     start = max_key(target, id_col) if current_max is None else current_max
-    n_new = new_rows.count()
-    flagged = existing
-    if n_new:
-        numbered = assign_keys(new_rows, keys, start, id_col).select(
-            id_col, *keys, *update_cols, stamp.alias(stamp_col), F.lit(True).alias("is_new"), F.lit(False).alias("is_changed")
-        )
-        flagged = existing.unionByName(numbered)
-    return UpsertResult(
-        table=flagged.drop("is_new", "is_changed"), flagged=flagged, max_id=start + n_new, _cached=joined
+    keyed = complete_keys(delta, keys, start, id_col)
+
+    columns = [id_col, *keys, *update_cols, stamp_col]
+    flagged = without_ids(target, keyed, id_col).select(
+        *columns, F.lit(False).alias("is_new"), F.lit(False).alias("is_changed")
     )
+    if keyed.added or keyed.kept:
+        stamped = keyed.rows.withColumn(stamp_col, timestamp_literal(load_ts))
+        flagged = flagged.unionByName(stamped.select(*columns, "is_new", "is_changed"))
+    return UpsertResult(flagged.select(*columns), flagged, start + keyed.added, keyed.added + keyed.kept)
+
+
+def without_ids(target: DataFrame, replaced: KeyedRows, id_col: str) -> DataFrame:
+    """``target`` without the rows that ``replaced`` states anew.
+
+    Their ids are broadcast only where they were counted to be few; beyond that both sides are shuffled.
+    """
+    if not replaced.kept:
+        return target
+    ids = replaced.rows.select(id_col)
+    return target.join(F.broadcast(ids) if replaced.added + replaced.kept <= BROADCAST_IDS else ids, id_col, "left_anti")
 
 
 def update_rows(

@@ -20,16 +20,17 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.functions.columns import timestamp_literal
 from martwright.operators.constraints import broken_rule_counts, check_constraints, violating_rows
-from martwright.operators.keys import assign_keys, max_key
+from martwright.operators.keys import complete_keys, max_key
+from martwright.operators.merge import without_ids
 from martwright.plans.report import CRAFTSMAN_ROLE, CUSTOMER_ROLE, craftsman_report, customer_report
-from martwright.plans.store import Store
-from martwright.plans.warehouse import DIMENSIONS, Star, read_star
+from martwright.plans.store import Store, append_row
+from martwright.plans.warehouse import DIMENSIONS, Star, last_change, read_star
 from martwright.session import checkpoint_root
 from martwright.schemas import CRAFTSMAN_MART, LOAD_LOG, MART, MART_NULLABLE
 
@@ -187,21 +188,18 @@ def mark_recomputed(mart: DataFrame, star: Star, mark: dt.datetime, report: Stor
 
 
 def apply_report(
-    mart: DataFrame, rows: DataFrame, parties: DataFrame, current_max: int | None = None, report: StoredReport = CUSTOMERS
-) -> DataFrame:
-    """Replace the mart rows of ``parties`` by ``rows``, keeping the id of each party-month.
+    mart: DataFrame, rows: DataFrame, current_max: int | None = None, report: StoredReport = CUSTOMERS
+) -> tuple[DataFrame, int]:
+    """Replace mart rows by the recomputed ``rows`` of their party-month, keeping its id; also the largest id.
 
     A party-month never disappears (facts are never deleted and keep their parties and
-    creation date), so the recomputed rows cover every replaced row.
+    creation date), so the recomputed rows of a party cover all its rows of the mart.
     """
     columns = report.schema.fieldNames()
-    matched = rows.join(mart.select("id", *report.key), report.key, "left")
-    kept = matched.where(F.col("id").isNotNull()).select(*columns)
-    fresh = matched.where(F.col("id").isNull()).drop("id")
     start = max_key(mart, "id") if current_max is None else current_max
-    numbered = assign_keys(fresh, ["report_period", report.party_id], start, "id").select(*columns)
-    untouched = mart.join(parties.select(report.party_id), report.party_id, "left_anti").select(*columns)
-    return untouched.unionByName(kept).unionByName(numbered)
+    matched = rows.join(mart.select("id", *report.key), report.key, "left")
+    keyed = complete_keys(matched, ["report_period", report.party_id], start, "id")
+    return without_ids(mart, keyed, "id").select(*columns).unionByName(keyed.rows.select(*columns)), start + keyed.added
 
 
 def _required(mart: DataFrame, report: StoredReport) -> list[str]:
@@ -235,37 +233,36 @@ def refresh_mart_snapshot(store: Store, strict: bool = False, report: StoredRepo
     if star is None:
         return RefreshResult(mart, None, 0, [])
     mark = read_watermark(read_log(store, report))
-    # Both intermediates have short lineage; cached blocks lost with an executor are recomputed.
+    new_mark = last_change(store)
+    if new_mark is not None and new_mark <= mark:
+        return RefreshResult(mart, None, 0, [])
+    # Short lineage: cached blocks lost with an executor are recomputed.
     touched = touched_parties(star, mark, report.party_id).persist(StorageLevel.MEMORY_AND_DISK)
     n_touched = touched.count()
     if n_touched == 0:
         touched.unpersist()
         return RefreshResult(mart, None, 0, [])
-    new_mark = processed_mark(star, mark)
-
-    recomputed = recompute_parties(star, touched, report).persist(StorageLevel.MEMORY_AND_DISK)
+    new_mark = new_mark or processed_mark(star, mark)
     kind = _mart_kind(epoch, report)
     known_max = store.meta(kind).get("max_id", 0 if store.latest(kind) is None else None)
-    updated = apply_report(mart, recomputed, touched, known_max, report)
+    updated, max_id = apply_report(mart, recompute_parties(star, touched, report), known_max, report)
     snap = store.begin(kind)
-    ids = Observation()
     typed = updated.select(*[F.col(f.name).cast(f.dataType) for f in report.schema.fields])
-    written = snap.write(report.table, typed.observe(ids, F.max("id").alias("max_id")))
+    written = snap.write(report.table, typed)
     broken = snap.write(VIOLATIONS_TABLE, violating_rows(written, _required(written, report), report.key))
     violations = [tuple(v) for v in broken_rule_counts(broken).collect()]
-    recomputed.unpersist()
     touched.unpersist()
     if violations and strict:
         raise MartViolation(violations)
-    store.commit(snap, new_mark, {"max_id": ids.get["max_id"] or 0})
+    store.commit(snap, new_mark, {"max_id": max_id})
     return RefreshResult(written, new_mark, n_touched, violations)
 
 
 def advance_watermark(store: Store, mark: dt.datetime, report: StoredReport = CUSTOMERS) -> None:
     """Append the newest processed change time to the log, after the mart is published."""
     next_id = max_key(read_log(store, report), "id") + 1
-    row = store.spark.createDataFrame([(next_id, mark)], LOAD_LOG)
-    row.coalesce(1).write.mode("append").parquet(f"{_epoch(store, report).path}/{report.log_table}")
+    location = f"{_epoch(store, report).path}/{report.log_table}"
+    append_row(store.spark, location, {"id": next_id, "load_dttm": mark}, LOAD_LOG)
 
 
 def refresh_mart(store: Store, strict: bool = False, report: StoredReport = CUSTOMERS) -> RefreshResult:

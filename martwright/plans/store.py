@@ -4,7 +4,8 @@ Parquet tables cannot be updated in place, and overwriting a table that is being
 each load or refresh writes its tables into a new, uniquely named folder and then appends one row
 to a small manifest table; readers take the newest manifest row of a kind. A run that stops
 before its manifest row leaves the previous snapshot current and readable, and a rerun writes a
-fresh folder. Old snapshots stay until the caller removes them. One writer at a time is assumed.
+fresh folder. Old snapshots stay until the caller removes them; a newer one may still refer to their tables
+(``Store.location``). One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST = T.StructType(
@@ -30,6 +32,12 @@ MANIFEST = T.StructType(
 )
 
 
+def append_row(spark: SparkSession, path: str, values: dict, schema: T.StructType) -> None:
+    """Append one row to a small Parquet table."""
+    columns = [F.lit(None if values[f.name] is None else str(values[f.name])).cast(f.dataType).alias(f.name) for f in schema]
+    spark.range(0, 1, 1, 1).select(*columns).write.mode("append").parquet(path)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A folder of tables that becomes current once the store commits it."""
@@ -38,6 +46,12 @@ class Snapshot:
     kind: str
     version: int
     path: str
+    kept: dict[str, str] = field(default_factory=dict)
+
+    def keep(self, name: str, schema: T.StructType) -> DataFrame:
+        """Carry an unchanged table over from the latest snapshot: its old folder is referred to, not copied."""
+        self.kept[name] = self.store.location(self.store.latest(self.kind), name)
+        return self.store.spark.read.schema(schema).parquet(self.kept[name])
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write one table of the snapshot and return it read back, with its lineage cut."""
@@ -96,10 +110,11 @@ class Store:
         table) that later runs read without scanning the tables.
         """
         known = self._manifest_rows()
+        meta = {**(meta or {}), **({"kept_tables": snap.kept} if snap.kept else {})}
         text = json.dumps(meta, sort_keys=True) if meta else None
         published = dt.datetime.now().replace(microsecond=0)
         row = Row(kind=snap.kind, version=snap.version, path=snap.path, stamp=stamp, published_at=published, meta=text)
-        self.spark.createDataFrame([row], MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        append_row(self.spark, self.manifest_path, row.asDict(), MANIFEST)
         known.append(row)
 
     def meta(self, kind: str) -> dict:
@@ -111,12 +126,18 @@ class Store:
         """Publish a manifest row that carries no tables, such as a progress marker."""
         self.commit(Snapshot(self, kind, version, ""), stamp)
 
+    @staticmethod
+    def location(row, name: str) -> str:
+        """The folder of a table of the snapshot behind a manifest row."""
+        kept = json.loads(row.meta).get("kept_tables", {}) if row.meta else {}
+        return kept.get(name, f"{row.path}/{name}")
+
     def read(self, kind: str, name: str, schema: T.StructType, version: int | None = None) -> DataFrame | None:
         """A table of the latest (or a given) committed snapshot of ``kind``, or None if there is none."""
         row = self.latest(kind) if version is None else self.version_of(kind, version)
         if row is None:
             return None
-        return self.spark.read.schema(schema).parquet(f"{row.path}/{name}")
+        return self.spark.read.schema(schema).parquet(self.location(row, name))
 
     def read_all(self, kind: str, name: str, schema: T.StructType) -> DataFrame:
         """A table's rows from every committed snapshot of ``kind`` together."""

@@ -7,7 +7,8 @@ Steps, each a Spark plan:
 3. Merge craftsmen, products and customers by natural key; new members get stable keys.
    The dimensions are written first, so that facts refer to fixed keys.
 4. Pick one version per fact key, swap natural keys for dimension keys, and merge the facts.
-5. Publish the four tables and the rejects together; the manifest row is written last.
+5. Publish the four tables and the rejects together; the manifest row is written last. A table that the
+   load doesn't change keeps its folder.
 
 Each merge restamps only rows that it inserts or whose values change (``touch="changed"``), so a
 repeated load with unchanged sources changes nothing and the report refresh finds no work.
@@ -27,7 +28,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.merge import pick_first, upsert
+from martwright.operators.merge import UpsertResult, pick_first, upsert
 from martwright.plans.store import Store
 from martwright.schemas import (
     CRAFTSMAN_KEY,
@@ -93,6 +94,12 @@ def read_star(store: Store, version: int | None = None) -> Star | None:
     return Star(**tables)
 
 
+def last_change(store: Store) -> dt.datetime | None:
+    """The time of the latest load that added or changed a row, where the store recorded it."""
+    stamp = store.meta(WAREHOUSE).get("changed_at")
+    return dt.datetime.fromisoformat(stamp) if stamp else None
+
+
 def current_star(store: Store) -> Star:
     return read_star(store) or empty_star(store.spark)
 
@@ -170,13 +177,20 @@ def load_warehouse(
     if previous is not None and previous.stamp is not None and load_ts <= previous.stamp:
         raise ValueError(f"load time {load_ts} is not later than the previous load at {previous.stamp}")
     star = current_star(store)
-    known_max = store.meta(WAREHOUSE).get("max_ids", {}) if previous is not None else {}
+    known = store.meta(WAREHOUSE)
+    known_max = known.get("max_ids", {})
     max_ids: dict[str, int] = {}
 
     records = stage(union_all_sources(sources))
     valid = valid_records(records)
     snap = store.begin(WAREHOUSE)
-    cached = [records]
+    touched = 0
+
+    def publish(table: str, merged: UpsertResult) -> DataFrame:
+        schema = WAREHOUSE_SCHEMAS[table]
+        if previous is not None and not merged.touched:
+            return snap.keep(table, schema)
+        return snap.write(table, merged.table.select(*schema.fieldNames()))
 
     def merge_dimension(dim: Dimension):
         merged = upsert(
@@ -190,8 +204,7 @@ def load_warehouse(
             prefer=[(a, "asc") for a in dim.attributes] if merge == "best" else None,
             current_max=known_max.get(dim.table, 0 if previous is None else None),
         )
-        written = snap.write(dim.table, merged.table.select(*WAREHOUSE_SCHEMAS[dim.table].fieldNames()))
-        return dim.table, merged, written
+        return dim.table, merged, publish(dim.table, merged)
 
     # The three dimensions and the rejects are independent: their jobs run concurrently and share the cluster.
     dims: dict[str, DataFrame] = {}
@@ -200,7 +213,7 @@ def load_warehouse(
         for table, merged, written in pool.map(merge_dimension, DIMENSIONS):
             max_ids[table] = merged.max_id
             dims[table] = written
-            cached.append(merged._cached)
+            touched += merged.touched
 
     staged = resolve_keys(pick_fact_versions(valid), dims["d_customer"], dims["d_craftsman"], dims["d_product"])
     facts = upsert(
@@ -215,11 +228,10 @@ def load_warehouse(
         current_max=known_max.get("f_order", 0 if previous is None else None),
     )
     max_ids["f_order"] = facts.max_id
-    cached.append(facts._cached)
-    f_order = snap.write("f_order", facts.table.select(*WAREHOUSE_SCHEMAS["f_order"].fieldNames()))
-    store.commit(snap, load_ts, {"max_ids": max_ids})
-    for df in cached:
-        df.unpersist()
+    f_order = publish("f_order", facts)
+    changed_at = load_ts.isoformat() if touched + facts.touched else known.get("changed_at")
+    store.commit(snap, load_ts, {"max_ids": max_ids, "changed_at": changed_at})
+    records.unpersist()
     return LoadResult(Star(f_order=f_order, **dims), rejected.result(), snap.version, load_ts)
 
 

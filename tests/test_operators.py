@@ -65,7 +65,7 @@ def test_upsert_keeps_ids_and_restamps_only_changes(spark):
     incoming = spark.createDataFrame([("ann", "x"), ("bob", "z"), ("cy", None)], "name string, addr string")
     res = upsert(target, incoming, ["name"], ["addr"], "id", t1)
     got = {r.name: (r.id, r.addr, r.load_dttm, r.is_new, r.is_changed) for r in res.flagged.collect()}
-    res.release()
+    assert (res.max_id, res.touched) == (max(v[0] for v in got.values()), sum(v[2] == t1 for v in got.values()))
     assert got == {
         "ann": (1, "x", t0, False, False),
         "bob": (2, "z", t1, False, True),
