@@ -100,6 +100,17 @@ def test_new_price_makes_a_new_product_and_fact(spark, work_root):
     assert res.star.d_product.count() == 2 and res.star.f_order.count() == 2
 
 
+def test_tables_without_changes_keep_their_folder(spark, work_root):
+    store, _ = load(spark, work_root, [wide(1, D(2022, 1, 5), None, "created")])
+    first = store.latest(warehouse.WAREHOUSE)
+    later = warehouse.load_warehouse(store, sources(spark, [wide(1, D(2022, 1, 5), D(2022, 1, 9), "done")]), T2)
+    reopened = Store(spark, work_root)
+    same = {t: store.location(first, t) == store.location(reopened.latest(warehouse.WAREHOUSE), t) for t in later.star.as_dict()}
+    assert same == {"d_customer": True, "d_craftsman": True, "d_product": True, "f_order": False}
+    assert [(r.order_status, r.load_dttm) for r in warehouse.read_star(reopened).f_order.collect()] == [("done", T2)]
+    assert warehouse.last_change(reopened) == T2
+
+
 def test_removed_order_stays_and_late_order_keeps_month_id(spark, work_root):
     store, _ = load(spark, work_root, [wide(1, D(2022, 1, 5), None, "created"), wide(2, D(2022, 2, 5), None, "created", customer=BOB)])
     first = {(r.customer_id, r.report_period): r.id for r in refresh.refresh_mart(store).mart.collect()}
