@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from martwright.operators.merge import BROADCAST_IDS
-from martwright.plans import refresh
+from martwright.plans import refresh, warehouse
+from martwright.schemas import RECORD, WAREHOUSE_SCHEMAS
 
 
 def _facts(spark, n=200):
@@ -34,3 +35,22 @@ def test_many_parties_are_not_broadcast(spark, capsys):
     few = refresh.facts_of_parties(facts, spark.range(40, 50).select(F.col("id").alias("customer_id")), 10)
     assert sorted(found.collect()) == sorted(few.collect()) == sorted(facts.where("customer_id >= 40").collect())
     parties.unpersist()
+
+
+def test_wide_records_are_not_sorted_to_find_their_facts(spark, capsys):
+    day = dt.date(2024, 1, 5)
+    values = {"customer_name": "Ann", "customer_email": "a@x", "craftsman_name": "Bo", "craftsman_email": "b@x"}
+    values |= {"product_name": "cup", "product_description": "blue", "order_created_date": day}
+    records = [values | {"order_status": s, "order_completion_date": d} for s, d in (("created", None), ("done", day), ("delivery", day))]
+    valid = spark.createDataFrame([tuple(r.get(c) for c in RECORD.fieldNames()) for r in records], RECORD)
+    valid = valid.withColumn("product_price", F.lit("9.50").cast(RECORD["product_price"].dataType))
+    dims = {}
+    for dim in warehouse.DIMENSIONS:
+        schema = WAREHOUSE_SCHEMAS[dim.table]
+        row = valid.limit(1).withColumn(dim.id_col, F.lit(7)).withColumn("load_dttm", F.lit(None))
+        dims[dim.table] = row.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    facts = warehouse.stage_facts(valid, dims, dict.fromkeys(dims, BROADCAST_IDS + 1))
+    facts.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [tuple(r) for r in facts.collect()] == [(7, 7, 7, day, day, "delivery")]
