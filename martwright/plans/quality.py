@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -108,8 +109,7 @@ def cross_source_duplicates(src: SourceTables) -> DataFrame:
 
 
 def status_anomalies(star: Star) -> DataFrame:
-    """One row per fact and each life-cycle rule it breaks."""
-    facts = facts_with_natural_keys(star)
+    """One row per fact and each life-cycle rule it breaks; only these facts are joined to their names."""
     status = F.col("order_status")
     completed = F.col("order_completion_date")
     known = status.isin(*KNOWN_STATUSES)
@@ -121,8 +121,9 @@ def status_anomalies(star: Star) -> DataFrame:
         ("done_without_completion", (status == "done") & completed.isNull()),
     ]
     flags = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
-    return facts.select(
-        *FACT_NATURAL_KEY, "order_completion_date", "order_status", F.explode(flags).alias("anomaly")
+    broken = star.f_order.withColumn("_broken", flags).where(F.size("_broken") > 0)
+    return facts_with_natural_keys(replace(star, f_order=broken)).select(
+        *FACT_NATURAL_KEY, "order_completion_date", "order_status", F.explode("_broken").alias("anomaly")
     )
 
 

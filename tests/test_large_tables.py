@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from martwright.operators.merge import BROADCAST_IDS
-from martwright.plans import refresh, warehouse
+from martwright.plans import quality, refresh, warehouse
 from martwright.schemas import RECORD, WAREHOUSE_SCHEMAS
 
 
@@ -54,3 +54,25 @@ def test_wide_records_are_not_sorted_to_find_their_facts(spark, capsys):
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     assert [tuple(r) for r in facts.collect()] == [(7, 7, 7, day, day, "delivery")]
+
+
+def test_only_anomalous_facts_are_joined_to_their_names(spark, capsys):
+    facts = _facts(spark)
+    names = {"name": "n", "email": "e", "description": "d", "price": "1", "type": "t"}
+
+    def dimension(table, id_col, n):
+        columns = [F.col("id") if f.name == id_col else F.lit(names.get(f.name.split("_")[-1])) for f in WAREHOUSE_SCHEMAS[table]]
+        return spark.range(n).select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(columns, WAREHOUSE_SCHEMAS[table])])
+
+    star = warehouse.Star(
+        d_customer=dimension("d_customer", "customer_id", 50),
+        d_craftsman=dimension("d_craftsman", "craftsman_id", 2),
+        d_product=dimension("d_product", "product_id", 2),
+        f_order=facts,
+    )
+    found = quality.status_anomalies(star)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("done_without_completion") > plan.rindex("Join")
+    assert {(r.anomaly, r.order_status) for r in found.collect()} == {("done_without_completion", "done")}
+    assert found.count() == 20
