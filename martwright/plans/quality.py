@@ -96,9 +96,11 @@ def cross_source_duplicates(src: SourceTables) -> DataFrame:
     """Fact keys reached by more than one (source, order id) among valid assembled rows.
 
     Equal records collapse first, with one bit for each source that has them, so every source is read once.
+    They are dealt out by fact key before that, so that no later step has to move them again.
     """
     source = F.coalesce(*[F.when(F.col("source") == name, F.lit(1 << i)) for i, name in enumerate(SOURCES)])
-    records = valid_records(tagged_sources(src)).groupBy(*RECORD_COLUMNS).agg(F.bit_or(source).alias("_sources"))
+    rows = valid_records(tagged_sources(src)).repartition(*FACT_NATURAL_KEY)
+    records = rows.groupBy(*RECORD_COLUMNS).agg(F.bit_or(source).alias("_sources"))
     per_key = records.groupBy(*FACT_NATURAL_KEY).agg(
         F.bit_count(F.bit_or("_sources")).cast("long").alias("n_sources"),
         F.countDistinct("order_id").alias("n_order_ids"),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from martwright.operators.merge import BROADCAST_IDS
 from martwright.plans import quality, refresh, warehouse
-from martwright.schemas import RECORD, WAREHOUSE_SCHEMAS
+from martwright.schemas import RECORD, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
+from martwright.sources.tables import empty_sources
 
 
 def _facts(spark, n=200):
@@ -76,3 +78,16 @@ def test_only_anomalous_facts_are_joined_to_their_names(spark, capsys):
     assert plan.index("done_without_completion") > plan.rindex("Join")
     assert {(r.anomaly, r.order_status) for r in found.collect()} == {("done_without_completion", "done")}
     assert found.count() == 20
+
+
+def test_duplicates_across_sources_move_each_record_once(spark, capsys):
+    day, price = dt.date(2024, 1, 5), Decimal("9.50")
+    values = {"customer_name": "Ann", "customer_email": "a@x", "craftsman_name": "Bo", "craftsman_email": "b@x", "craftsman_id": 1}
+    values |= {"product_name": "cup", "product_description": "blue", "product_price": price, "order_created_date": day}
+    schema = SOURCE_SCHEMAS["wide_orders"]
+    orders = [tuple((values | {"order_id": i}).get(c) for c in schema.fieldNames()) for i in (1, 2, 2)]
+    found = quality.cross_source_duplicates(empty_sources(spark).with_tables(wide_orders=spark.createDataFrame(orders, schema)))
+    found.explain()
+    moves = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line and "product_description" in line]
+    assert len(moves) == 1
+    assert [(r.n_sources, r.n_order_ids, r.n_records) for r in found.collect()] == [(1, 2, 2)]
