@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from martwright.operators.constraints import violating_rows
 from martwright.operators.merge import BROADCAST_IDS
 from martwright.plans import quality, refresh, warehouse
 from martwright.schemas import RECORD, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
@@ -91,3 +92,13 @@ def test_duplicates_across_sources_move_each_record_once(spark, capsys):
     moves = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line and "product_description" in line]
     assert len(moves) == 1
     assert [(r.n_sources, r.n_order_ids, r.n_records) for r in found.collect()] == [(1, 2, 2)]
+
+
+def test_unique_keys_are_not_gathered_to_find_broken_rules(spark, capsys):
+    rows = spark.range(1000).select("id", F.when(F.col("id") > 0, "x").alias("name"))
+    broken = violating_rows(rows, ["name"], ["id"])
+    broken.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert [tuple(r) for r in broken.collect()] == [(0, None, ["not_null:name"])]
+    twice = violating_rows(rows.union(rows.where("id = 5")), ["name"], ["id"]).where("id > 0")
+    assert [tuple(r) for r in twice.collect()] == [(5, "x", ["unique:id"])] * 2
