@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import date_literal, micros, month_label
@@ -67,24 +67,21 @@ def trace_source_orders(sources: SourceTables) -> DataFrame:
     origin = ["source_table", *row, "n_copies"]
     records, orphans = [], []
     for table, assembled in zip(ORDER_TABLES, assembled_sources(rows, ["updated_at", "n_copies"]).values()):
-        named = getattr(rows, table).select(F.lit(table).alias("source_table"), *row, "n_copies")
-        # Repeated rows of a party table repeat their orders.
-        found = assembled.select(F.lit(table).alias("source_table"), *row, "n_copies", *FACT_NATURAL_KEY, "order_completion_date", "order_status").distinct()
+        found = assembled.select(F.lit(table).alias("source_table"), *row, "n_copies", *FACT_NATURAL_KEY, "order_completion_date", "order_status")
         records.append(found)
         if table != "wide_orders":
-            orphans.append(named.join(found.select(*row).distinct(), row, "left_anti"))
-    found = reduce(DataFrame.unionByName, records)
-
-    def version(df: DataFrame) -> Column:
-        return F.struct(*sort_key(df, FACT_VERSION_ORDER))
-
-    valid = valid_records(found)
-    won = F.min(version(valid)).over(Window.partitionBy(*FACT_NATURAL_KEY)) == version(valid)
-    traced = valid.select(*origin, F.when(won, "loaded").otherwise("superseded").alias("outcome"), *FACT_NATURAL_KEY)
+            named = getattr(rows, table).select(F.lit(table).alias("source_table"), *row, "n_copies")
+            orphans.append(named.join(found.select(*row), row, "left_anti"))
+    # Repeated rows of a party table repeat their orders. Dealt out by fact, the records need no other
+    # shuffle to drop these repeats and to be compared; rejected ones share no key with valid ones.
+    found = reduce(DataFrame.unionByName, records).repartition(*FACT_NATURAL_KEY).distinct()
+    version = F.struct(*sort_key(found, FACT_VERSION_ORDER))
+    won = F.min(version).over(Window.partitionBy(*FACT_NATURAL_KEY)) == version
+    outcome = F.when(~is_valid(), "rejected").when(won, "loaded").otherwise("superseded")
+    traced = found.select(*origin, outcome.alias("outcome"), *[F.when(is_valid(), F.col(c)).alias(c) for c in FACT_NATURAL_KEY])
     no_fact = [F.lit(None).cast(found.schema[c].dataType).alias(c) for c in FACT_NATURAL_KEY]
-    rejected = found.where(~is_valid()).select(*origin, F.lit("rejected").alias("outcome"), *no_fact)
     orphaned = reduce(DataFrame.unionByName, orphans).select(*origin, F.lit("orphaned").alias("outcome"), *no_fact)
-    return traced.unionByName(rejected).unionByName(orphaned)
+    return traced.unionByName(orphaned)
 
 
 def customer_address_history(sources: SourceTables) -> DataFrame:

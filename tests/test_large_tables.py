@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.constraints import violating_rows
 from martwright.operators.merge import BROADCAST_IDS
-from martwright.plans import quality, refresh, warehouse
+from martwright.plans import history, quality, refresh, warehouse
 from martwright.schemas import RECORD, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from martwright.sources.tables import empty_sources
 
@@ -94,6 +94,21 @@ def test_duplicates_across_sources_move_each_record_once(spark, capsys):
     assert [(r.n_sources, r.n_order_ids, r.n_records) for r in found.collect()] == [(1, 2, 2)]
 
 
+def test_tracing_orders_drops_repeats_where_facts_are_compared(spark, capsys):
+    day, price = dt.date(2024, 1, 5), Decimal("9.50")
+    values = {"customer_name": "Ann", "customer_email": "a@x", "craftsman_name": "Bo", "craftsman_email": "b@x", "craftsman_id": 1}
+    values |= {"product_name": "cup", "product_description": "blue", "product_price": price, "order_created_date": day}
+    schema = SOURCE_SCHEMAS["wide_orders"]
+    rows = [{"order_id": 1}, {"order_id": 2, "order_completion_date": day}, {"order_id": 2, "order_completion_date": day}, {"order_id": 3, "customer_email": None}]
+    orders = spark.createDataFrame([tuple((values | r).get(c) for c in schema.fieldNames()) for r in rows], schema)
+    found = history.trace_source_orders(empty_sources(spark).with_tables(wide_orders=orders))
+    found.explain()
+    moves = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert moves and not [line for line in moves if "n_copies" in line]
+    outcomes = {(r.order_id, r.n_copies, r.outcome, r.product_name) for r in found.collect()}
+    assert outcomes == {(1, 1, "superseded", "cup"), (2, 2, "loaded", "cup"), (3, 1, "rejected", None)}
+
+
 def test_unique_keys_are_not_gathered_to_find_broken_rules(spark, capsys):
     rows = spark.range(1000).select("id", F.when(F.col("id") > 0, "x").alias("name"))
     broken = violating_rows(rows, ["name"], ["id"])
