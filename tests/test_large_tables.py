@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.constraints import violating_rows
 from martwright.operators.merge import BROADCAST_IDS
-from martwright.plans import history, quality, refresh, warehouse
+from martwright.plans import audits, history, quality, refresh, warehouse
 from martwright.schemas import RECORD, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from martwright.sources.tables import empty_sources
 
@@ -109,6 +109,24 @@ def test_tracing_orders_drops_repeats_where_facts_are_compared(spark, capsys):
     assert outcomes == {(1, 1, "superseded", "cup"), (2, 2, "loaded", "cup"), (3, 1, "rejected", None)}
 
 
+def test_reloaded_facts_are_compared_without_their_names(spark, capsys):
+    def star(first_customer: int, n: int) -> warehouse.Star:
+        tables = {}
+        for dim in warehouse.DIMENSIONS:
+            start = first_customer if dim.id_col == "customer_id" else 0
+            name = F.concat(F.lit("n"), F.col("id"))
+            columns = [F.col("id") + start if f.name == dim.id_col else F.lit("1") if f.name == "product_price" else name if f.name in dim.keys else F.lit(None) for f in WAREHOUSE_SCHEMAS[dim.table]]
+            tables[dim.table] = spark.range(50).select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(columns, WAREHOUSE_SCHEMAS[dim.table])])
+        day = F.date_add("order_created_date", F.col("order_id").cast("int"))
+        facts = _facts(spark, n).withColumns({"customer_id": F.col("order_id") % 50 + first_customer, "order_created_date": day})
+        return warehouse.Star(f_order=facts, **tables)
+
+    found = audits.reload_changes(star(0, 200), star(7, 203))
+    found.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "customer_name" in line and "product_name" in line]
+    assert {tuple(r) for r in found.collect()} == {("d_customer", 50, 0, 50), ("d_craftsman", 50, 0, 0), ("d_product", 50, 0, 0), ("f_order", 203, 3, 0)}
+
+
 def test_unique_keys_are_not_gathered_to_find_broken_rules(spark, capsys):
     rows = spark.range(1000).select("id", F.when(F.col("id") > 0, "x").alias("name"))
     broken = violating_rows(rows, ["name"], ["id"])
