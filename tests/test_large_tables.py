@@ -8,7 +8,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from martwright.operators.constraints import violating_rows
-from martwright.operators.merge import BROADCAST_IDS
+from martwright.operators.keys import complete_keys
+from martwright.operators.merge import BROADCAST_IDS, upsert
 from martwright.plans import audits, history, quality, refresh, warehouse
 from martwright.schemas import RECORD, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from martwright.sources.tables import empty_sources
@@ -135,3 +136,26 @@ def test_unique_keys_are_not_gathered_to_find_broken_rules(spark, capsys):
     assert [tuple(r) for r in broken.collect()] == [(0, None, ["not_null:name"])]
     twice = violating_rows(rows.union(rows.where("id = 5")), ["name"], ["id"]).where("id > 0")
     assert [tuple(r) for r in twice.collect()] == [(5, "x", ["unique:id"])] * 2
+
+
+def test_a_large_stored_table_is_not_broadcast_to_merge_into_it(spark, capsys, monkeypatch, tmp_path):
+    names = spark.range(1, 41).select("id", F.concat(F.lit("n"), F.col("id")).alias("name"), F.lit("old").alias("city"))
+    names.withColumn("load_dttm", F.lit("2024-01-01").cast("timestamp_ntz")).write.parquet(f"{tmp_path}/stored")
+    stored = spark.read.parquet(f"{tmp_path}/stored")
+    incoming = spark.createDataFrame([("n3", "new"), ("n4", "old"), ("m", "new")], "name string, city string")
+    plans = []
+
+    def explained(delta, *args):
+        delta.explain()
+        plans.append(capsys.readouterr().out)
+        return complete_keys(delta, *args)
+
+    monkeypatch.setattr("martwright.operators.merge.complete_keys", explained)
+
+    def merged(current_max):
+        result = upsert(stored, incoming, ["name"], ["city"], "id", dt.datetime(2024, 2, 1), current_max=current_max)
+        return {(r.name, r.city, r.id) for r in result.table.where("load_dttm > '2024-01-15'").collect()}
+
+    assert merged(40) == {("n3", "new", 3), ("m", "new", 41)}
+    assert merged(BROADCAST_IDS + 1) == {("n3", "new", 3), ("m", "new", BROADCAST_IDS + 2)}
+    assert "BroadcastExchange" in plans[0] and "BroadcastExchange" not in plans[1]
