@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.operators.constraints import violating_rows
 from martwright.operators.keys import complete_keys
 from martwright.operators.merge import BROADCAST_IDS, upsert
-from martwright.plans import audits, history, quality, refresh, warehouse
+from martwright.plans import audits, history, quality, refresh, report, warehouse
 from martwright.schemas import RECORD, SOURCE_SCHEMAS, WAREHOUSE_SCHEMAS
 from martwright.sources.tables import empty_sources
 
@@ -159,3 +159,19 @@ def test_a_large_stored_table_is_not_broadcast_to_merge_into_it(spark, capsys, m
     assert merged(40) == {("n3", "new", 3), ("m", "new", 41)}
     assert merged(BROADCAST_IDS + 1) == {("n3", "new", 3), ("m", "new", BROADCAST_IDS + 2)}
     assert "BroadcastExchange" in plans[0] and "BroadcastExchange" not in plans[1]
+
+
+def test_party_attributes_are_not_broadcast_for_the_report(spark, capsys):
+    values = {"customer_address": F.concat(F.lit("house "), F.col("id")), "product_price": F.lit("9.50"), "product_type": F.lit("cups")}
+    tables = {}
+    for dim in warehouse.DIMENSIONS:
+        schema = WAREHOUSE_SCHEMAS[dim.table]
+        columns = [F.col("id") if f.name == dim.id_col else values.get(f.name, F.lit(None)) for f in schema]
+        tables[dim.table] = spark.range(49).select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(columns, schema)])
+    found = report.customer_report(warehouse.Star(f_order=_facts(spark), **tables))
+    found.explain()
+    plan = capsys.readouterr().out.splitlines()
+    collected = [below for line, below in zip(plan, plan[1:]) if "BroadcastExchange" in line]
+    assert collected and not [line for line in collected if "customer_address" in line]
+    rows = {(r.customer_address, r.count_order, r.top_product_category, r.top_craftsman) for r in found.collect()}
+    assert rows == {(f"house {i}", 4, "cups", 1) for i in range(49)}  # customer 49 has orders but no row of its own
